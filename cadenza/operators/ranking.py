@@ -40,7 +40,7 @@ def global_row_number(df: DataFrame, order_by: list[Column], name: str = "rank")
 
 
 def _bucket_counts(df: DataFrame, key: Column, lo: int, hi: int, width: int) -> list[tuple[int, int]]:
-    exact = key.cast("decimal(21,0)")
+    exact = F.col("_k").cast("decimal(21,0)")
     bucket = F.floor((exact - F.lit(lo).cast("decimal(21,0)")) / F.lit(width).cast("decimal(21,0)"))
     rows = (df.select(key.alias("_k"))
             .where(F.col("_k").between(F.lit(lo), F.lit(hi)))
