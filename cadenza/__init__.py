@@ -15,4 +15,12 @@ Sub-packages:
 * ``plans``      - named end-to-end jobs over a folder of input tables
 """
 
+import sys
+
+from pyspark import cloudpickle
+
+# Python functions run by Spark tasks (pandas and state functions) are shipped with their code,
+# so executors need not have this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 __all__ = ["functions", "sources", "operators", "streaming", "plans", "session"]
