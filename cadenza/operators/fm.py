@@ -30,7 +30,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from cadenza.operators.joins import join_small
+from cadenza.operators.joins import BROADCAST_MAX_ROWS, join_small
 from cadenza.session import cut_lineage
 
 FACTORS = 4
@@ -195,7 +195,8 @@ def train(examples: DataFrame, weights: DataFrame, k: int = FACTORS, rounds: int
                    .select(F.pmod(F.xxhash64("row_id"), F.lit(shards)).alias("shard"),
                            F.col("_fx.feature").alias("features"), F.col("_fx.x").alias("xs"),
                            F.when(F.col("label") == 1.0, 1.0).otherwise(-1.0).alias("y")))
-    per_example = cut_lineage(per_example)
+    # Partitioned by shard once: every round's cogroup reuses this layout without a shuffle.
+    per_example = cut_lineage(per_example.repartition(shards, "shard"))
     shard_features = cut_lineage(per_example.select(
         "shard", F.explode("features").alias("feature")).distinct())
     zeros = F.array_repeat(F.lit(0.0), k)
@@ -203,12 +204,16 @@ def train(examples: DataFrame, weights: DataFrame, k: int = FACTORS, rounds: int
         shard_features.select("feature")).distinct())
     current = cut_lineage(all_features.join(weights, "feature", "left").select(
         "feature", F.coalesce("weights", zeros).alias("weights")))
+    # One row per feature: the model size, checked once, decides whether it is broadcast.
+    small_model = current.count() <= BROADCAST_MAX_ROWS
     out_schema = T.StructType([T.StructField("shard", T.LongType()),
                                T.StructField("feature", T.IntegerType()),
                                T.StructField("weights", T.ArrayType(T.DoubleType()))])
     for r in range(rounds):
-        local = join_small(shard_features, current, "feature", "inner")
-        local = local.select(*[F.col(c).alias(c) for c in local.columns])
+        model = F.broadcast(current) if small_model else current
+        local = shard_features.join(model, "feature", "inner")
+        local = local.select(*[F.col(c).alias(c) for c in local.columns]).repartition(
+            shards, "shard")
         deltas = (per_example.groupBy("shard")
                   .cogroup(local.groupBy("shard"))
                   .applyInPandas(_local_adagrad(k, epochs, alpha, reg, seed * 1000 + r),
