@@ -15,9 +15,11 @@ which is combined before the shuffle (a feature present in most examples stays c
 weight table (one row per feature) is broadcast only behind a row-count check.
 
 Training (:func:`train`) is parallel SGD with parameter mixing: examples are split into shards of
-bounded size by a hash of ``row_id``; every round each shard runs ``epochs`` AdaGrad passes over
-its own examples in a seeded order (``applyInPandas`` with only the shard's features' weights),
-and the new weight of a feature is the old one plus the mean change over all shards.
+bounded size; every round each shard runs ``epochs`` AdaGrad passes over its own examples in a
+seeded order, and the new weight of a feature is the old one plus the mean change over all
+shards.  A model within the broadcast bound is broadcast every round (as Spark ML's own gradient
+descent does); a larger one reaches each shard through a cogroup carrying only the shard's
+features.
 """
 
 from __future__ import annotations
@@ -142,79 +144,147 @@ def gradient(examples: DataFrame, weights: DataFrame, k: int = FACTORS,
         F.array(*[F.sum(f"_g{f}") for f in range(k)]).alias("gradient"))
 
 
+def _adagrad_passes(rows: list, weights: dict, k: int, epochs: int, alpha: float, reg: float,
+                    rng: np.random.Generator) -> None:
+    """AdaGrad over ``rows`` of ``(features, values, y)`` in place on ``weights``, a dict from
+    feature to a list of k floats.  Squared-gradient sums start at 1 for this call."""
+    g2 = {f: [1.0] * k for f in weights}
+    for _ in range(epochs):
+        for pos in rng.permutation(len(rows)):
+            feats, xs, y = rows[pos]
+            if not feats:
+                continue
+            vs = [weights[f] for f in feats]
+            s = [0.0] * k
+            q = [0.0] * k
+            for xi, v in zip(xs, vs):
+                for f in range(k):
+                    a = xi * v[f]
+                    s[f] += a
+                    q[f] += a * a
+            phi = 0.5 * sum(s[f] * s[f] - q[f] for f in range(k))
+            t = y * phi
+            tail = 0.0 if t > 700.0 else (1.0 if t < -700.0 else 1.0 / (1.0 + math.exp(t)))
+            scale = -y * tail
+            grads = [[scale * xi * (s[f] - xi * v[f]) + reg * v[f] for f in range(k)]
+                     for xi, v in zip(xs, vs)]
+            for feat, v, grad in zip(feats, vs, grads):
+                acc = g2[feat]
+                for f in range(k):
+                    acc[f] += grad[f] * grad[f]
+                    v[f] -= alpha * grad[f] / math.sqrt(acc[f])
+
+
+def _example_rows(frame: pd.DataFrame) -> list:
+    return [([int(f) for f in fs], [float(x) for x in xs], float(y))
+            for fs, xs, y in zip(frame["features"], frame["xs"], frame["y"])]
+
+
 def _local_adagrad(k: int, epochs: int, alpha: float, reg: float, seed: int):
-    """The per-shard AdaGrad passes, as a cogrouped pandas function."""
+    """Per-shard AdaGrad passes with the shard's own weights, as a cogrouped pandas function."""
     def run(key, examples: pd.DataFrame, weights: pd.DataFrame) -> pd.DataFrame:
         shard = int(key[0])
-        if weights.empty:
+        if weights.empty or examples.empty:
             return pd.DataFrame({"shard": [], "feature": [], "weights": []})
-        features = weights["feature"].to_numpy()
-        slot = {int(f): i for i, f in enumerate(features)}
-        w = np.vstack(weights["weights"].to_numpy()).astype(float)
-        start = w.copy()
-        g2 = np.ones_like(w)
-        rows = [(np.array([slot[int(f)] for f in fs], dtype=int), np.asarray(xs, dtype=float),
-                 float(y)) for fs, xs, y in zip(examples["features"], examples["xs"],
-                                                examples["y"])]
-        rng = np.random.default_rng([seed, shard])
-        for _ in range(epochs):
-            for pos in rng.permutation(len(rows)):
-                idx, x, y = rows[pos]
-                if idx.size == 0:
-                    continue
-                v = w[idx]
-                xv = x[:, None] * v
-                s = xv.sum(axis=0)
-                phi = 0.5 * float((s * s - (xv * xv).sum(axis=0)).sum())
-                t = y * phi
-                tail = 0.0 if t > 700.0 else (1.0 if t < -700.0 else 1.0 / (1.0 + math.exp(t)))
-                scale = -y * tail
-                grad = scale * x[:, None] * (s[None, :] - xv) + reg * v
-                g2[idx] += grad * grad
-                w[idx] = v - alpha * grad / np.sqrt(g2[idx])
-        delta = w - start
-        return pd.DataFrame({"shard": shard, "feature": features.astype("int32"),
-                             "weights": list(delta)})
+        start = {int(f): [float(x) for x in w] for f, w in zip(weights["feature"], weights["weights"])}
+        local = {f: list(w) for f, w in start.items()}
+        _adagrad_passes(_example_rows(examples), local, k, epochs, alpha, reg,
+                        np.random.default_rng([seed, shard]))
+        feats = sorted(local)
+        return pd.DataFrame({"shard": shard, "feature": np.asarray(feats, dtype="int32"),
+                             "weights": [[a - b for a, b in zip(local[f], start[f])] for f in feats]})
+    return run
+
+
+def _partition_adagrad(model, k: int, epochs: int, alpha: float, reg: float, seed: int):
+    """Per-partition AdaGrad passes against a broadcast model, for ``mapInPandas``."""
+    def run(batches):
+        from pyspark import TaskContext
+        frames = list(batches)
+        if not frames:
+            return
+        rows = _example_rows(pd.concat(frames, ignore_index=True))
+        table = model.value
+        touched = sorted({f for feats, _, _ in rows for f in feats})
+        start = {f: list(table.get(f, [0.0] * k)) for f in touched}
+        local = {f: list(w) for f, w in start.items()}
+        part = TaskContext.get().partitionId()
+        _adagrad_passes(rows, local, k, epochs, alpha, reg, np.random.default_rng([seed, part]))
+        yield pd.DataFrame({"feature": np.asarray(touched, dtype="int32"),
+                            "delta": [[a - b for a, b in zip(local[f], start[f])] for f in touched]})
     return run
 
 
 def train(examples: DataFrame, weights: DataFrame, k: int = FACTORS, rounds: int = ROUNDS,
           epochs: int = EPOCHS, alpha: float = STEP, reg: float = REG, seed: int = 17,
           shard_rows: int = SHARD_ROWS) -> DataFrame:
-    """Trained ``(feature, weights)`` for every feature in ``weights`` or in any example."""
+    """Trained ``(feature, weights)`` for every feature in ``weights`` or in any example.
+
+    When the model (one row per feature) is within the broadcast bound it is broadcast each
+    round and every partition of the examples is one shard (``mapInPandas``); otherwise each
+    shard receives only its own features' weights through a cogroup.
+    """
+    spark = examples.sparkSession
     accepted, _ = split_examples(examples)
     merged = merged_features(accepted.where(F.col("label").isNotNull()))
-    n_examples = merged.select("row_id").distinct().count()
-    # Bounded shard size; below that, enough shards to keep every core busy.
-    parallelism = examples.sparkSession.sparkContext.defaultParallelism
-    shards = max(1, math.ceil(n_examples / shard_rows),
-                 min(parallelism, math.ceil(n_examples / MIN_SHARD_ROWS)))
     per_example = (merged.where(F.col("x") != 0.0)
                    .groupBy("row_id", "label")
                    .agg(F.sort_array(F.collect_list(F.struct("feature", "x"))).alias("_fx"))
-                   .select(F.pmod(F.xxhash64("row_id"), F.lit(shards)).alias("shard"),
-                           F.col("_fx.feature").alias("features"), F.col("_fx.x").alias("xs"),
+                   .select("row_id", F.col("_fx.feature").alias("features"),
+                           F.col("_fx.x").alias("xs"),
                            F.when(F.col("label") == 1.0, 1.0).otherwise(-1.0).alias("y")))
-    # Partitioned by shard once: every round's cogroup reuses this layout without a shuffle.
-    per_example = cut_lineage(per_example.repartition(shards, "shard"))
-    shard_features = cut_lineage(per_example.select(
-        "shard", F.explode("features").alias("feature")).distinct())
+    per_example = cut_lineage(per_example)
+    n_examples = per_example.count()
+    # Bounded shard size; below that, enough shards to keep every core busy.
+    parallelism = spark.sparkContext.defaultParallelism
+    shards = max(1, math.ceil(n_examples / shard_rows),
+                 min(parallelism, math.ceil(n_examples / MIN_SHARD_ROWS)))
     zeros = F.array_repeat(F.lit(0.0), k)
-    all_features = (weights.select("feature").unionByName(
-        shard_features.select("feature")).distinct())
+    example_features = per_example.select(F.explode("features").alias("feature"))
+    all_features = weights.select("feature").unionByName(example_features).distinct()
     current = cut_lineage(all_features.join(weights, "feature", "left").select(
         "feature", F.coalesce("weights", zeros).alias("weights")))
-    # One row per feature: the model size, checked once, decides whether it is broadcast.
-    small_model = current.count() <= BROADCAST_MAX_ROWS
+    # One row per feature: the model size, checked once, decides how weights reach the shards.
+    if current.count() <= BROADCAST_MAX_ROWS:
+        return _train_broadcast(per_example, current, shards, k, rounds, epochs, alpha, reg, seed)
+    return _train_cogroup(per_example, current, shards, k, rounds, epochs, alpha, reg, seed)
+
+
+def _train_broadcast(per_example: DataFrame, current: DataFrame, shards: int, k: int,
+                     rounds: int, epochs: int, alpha: float, reg: float, seed: int) -> DataFrame:
+    spark = per_example.sparkSession
+    # Round-robin partitions are the shards: balanced, and each task holds one shard.
+    sharded = cut_lineage(per_example.repartition(shards))
+    model = {int(r["feature"]): [float(x) for x in r["weights"]] for r in current.collect()}
+    out_schema = "feature int, delta array<double>"
+    for r in range(rounds):
+        shipped = spark.sparkContext.broadcast(model)
+        deltas = sharded.mapInPandas(
+            _partition_adagrad(shipped, k, epochs, alpha, reg, seed * 1000 + r), out_schema)
+        mean = deltas.groupBy("feature").agg(
+            *[(F.sum(F.col("delta")[f]) / F.lit(float(shards))).alias(f"_d{f}") for f in range(k)])
+        for row in mean.collect():
+            w = model[int(row["feature"])]
+            model[int(row["feature"])] = [w[f] + row[f"_d{f}"] for f in range(k)]
+        shipped.unpersist()
+    rows = [(f, w) for f, w in sorted(model.items())]
+    return spark.createDataFrame(rows, "feature int, weights array<double>")
+
+
+def _train_cogroup(per_example: DataFrame, current: DataFrame, shards: int, k: int,
+                   rounds: int, epochs: int, alpha: float, reg: float, seed: int) -> DataFrame:
+    keyed = cut_lineage(per_example.withColumn(
+        "shard", F.pmod(F.xxhash64("row_id"), F.lit(shards))).repartition(shards, "shard"))
+    shard_features = cut_lineage(keyed.select(
+        "shard", F.explode("features").alias("feature")).distinct())
     out_schema = T.StructType([T.StructField("shard", T.LongType()),
                                T.StructField("feature", T.IntegerType()),
                                T.StructField("weights", T.ArrayType(T.DoubleType()))])
     for r in range(rounds):
-        model = F.broadcast(current) if small_model else current
-        local = shard_features.join(model, "feature", "inner")
+        local = shard_features.join(current, "feature", "inner")
         local = local.select(*[F.col(c).alias(c) for c in local.columns]).repartition(
             shards, "shard")
-        deltas = (per_example.groupBy("shard")
+        deltas = (keyed.groupBy("shard")
                   .cogroup(local.groupBy("shard"))
                   .applyInPandas(_local_adagrad(k, epochs, alpha, reg, seed * 1000 + r),
                                  out_schema))
