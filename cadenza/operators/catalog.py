@@ -89,3 +89,10 @@ def row_counts(tables: dict[str, DataFrame]) -> DataFrame:
     for part in parts[1:]:
         out = out.unionByName(part)
     return out
+
+
+def preview(df: DataFrame, n: int = 100) -> None:
+    """Print the schema, the row count and the first ``n`` rows untruncated."""
+    df.printSchema()
+    print(df.count())
+    df.show(n, truncate=False)

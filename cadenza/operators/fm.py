@@ -53,14 +53,16 @@ def split_examples(examples: DataFrame) -> tuple[DataFrame, DataFrame]:
     return examples.where(ok), examples.where(~ok).select("row_id", "label", "indices", "values")
 
 
-def merged_features(accepted: DataFrame) -> DataFrame:
+def merged_features(accepted: DataFrame, keep_empty: bool = False) -> DataFrame:
     """``(row_id, label, feature, x)`` with repeated indices of an example added together.
 
     The examples are hash-partitioned by ``row_id`` first, so this aggregation and every later
-    per-example step run without another shuffle.
+    per-example step run without another shuffle.  With ``keep_empty`` an example without
+    features keeps one row whose feature and value are null.
     """
     spread = accepted.repartition("row_id")
-    pairs = spread.select("row_id", "label", F.inline(F.arrays_zip(
+    explode = F.inline_outer if keep_empty else F.inline
+    pairs = spread.select("row_id", "label", explode(F.arrays_zip(
         F.col("indices").alias("feature"), F.col("values").alias("x"))))
     return pairs.groupBy("row_id", "label", "feature").agg(F.sum("x").alias("x"))
 
@@ -96,16 +98,16 @@ def score(examples: DataFrame, weights: DataFrame, k: int = FACTORS,
     """``(row_id, label, phi, p)`` for every accepted example, and the rejected examples.
     An example without features scores phi = 0 and p = 0.5."""
     accepted, rejected = split_examples(examples)
-    terms = _weighted(merged_features(accepted), weights, k)
-    sums = terms.groupBy("row_id").agg(
-        *[F.sum(F.col("x") * F.col(f"_v{f}")).alias(f"_s{f}") for f in range(k)],
-        *[F.sum(F.col("x") * F.col("x") * F.col(f"_v{f}") * F.col(f"_v{f}")).alias(f"_q{f}")
-          for f in range(k)])
+    terms = _weighted(merged_features(accepted, keep_empty=True), weights, k)
+    zero = F.lit(0.0)
+    sums = terms.groupBy("row_id", "label").agg(
+        *[F.coalesce(F.sum(F.col("x") * F.col(f"_v{f}")), zero).alias(f"_s{f}")
+          for f in range(k)],
+        *[F.coalesce(F.sum(F.col("x") * F.col("x") * F.col(f"_v{f}") * F.col(f"_v{f}")), zero)
+          .alias(f"_q{f}") for f in range(k)])
     phi = _phi([F.col(f"_s{f}") for f in range(k)], [F.col(f"_q{f}") for f in range(k)], formula)
-    per_row = sums.select("row_id", phi.alias("phi"))
-    scored = (accepted.select("row_id", "label").join(per_row, "row_id", "left")
-              .withColumn("phi", F.coalesce("phi", F.lit(0.0)))
-              .withColumn("p", _sigmoid(F.col("phi"))))
+    scored = sums.select("row_id", "label", phi.alias("phi")).withColumn(
+        "p", _sigmoid(F.col("phi")))
     return scored, rejected
 
 

@@ -17,6 +17,15 @@ MLLIB_REG = 0.01
 MLLIB_SEED = 13
 
 
+def save_model(model: ALSModel, path: str) -> None:
+    """Overwrite the stored model at ``path``."""
+    model.write().overwrite().save(path)
+
+
+def load_model(path: str) -> ALSModel:
+    return ALSModel.load(path)
+
+
 def encode_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Dense ids of users and songs, kept as a two-way map table."""
     mapping = ids.encode_ids(read_table(spark, data_dir, "triplet_rows"))
@@ -44,8 +53,8 @@ def train_als_mllib(spark: SparkSession, data_dir: str) -> DataFrame:
     model = ALS(rank=MLLIB_RANK, maxIter=MLLIB_ITERATIONS, regParam=MLLIB_REG, seed=MLLIB_SEED,
                 implicitPrefs=False, userCol="user_idx", itemCol="song_idx",
                 ratingCol="rating", checkpointInterval=5).fit(ratings)
-    model.write().overwrite().save(f"{out}/model")
-    reloaded = ALSModel.load(f"{out}/model")
+    save_model(model, f"{out}/model")
+    reloaded = load_model(f"{out}/model")
     scored = reloaded.transform(ratings).select(
         "user_id", "song_id", "rating", F.col("prediction").cast("double").alias("prediction"))
     write_any(als.mse(scored), f"{out}/training_mse", "overwrite")

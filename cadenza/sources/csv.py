@@ -38,11 +38,13 @@ _READ_OPTIONS = {
 
 
 def write_triplets_csv(df: DataFrame, path: str, user: str = "user_id", song: str = "song_id",
-                       count: str = "play_count", mode: str = "overwrite") -> None:
-    """Write triplets as CSV with the header ``user,song,count``."""
+                       count: str = "play_count", mode: str = "overwrite",
+                       header: bool = True) -> None:
+    """Write triplets as CSV with the header ``user,song,count`` (or without a header)."""
     out = df.select(df[user].cast("string").alias("user"), df[song].cast("string").alias("song"),
                     df[count].cast("string").alias("count"))
-    out.write.mode(mode).options(**_WRITE_OPTIONS).csv(path)
+    options = dict(_WRITE_OPTIONS, header="true" if header else "false")
+    out.write.mode(mode).options(**options).csv(path)
 
 
 def read_triplets_csv(spark: SparkSession, path: str) -> DataFrame:
@@ -52,10 +54,3 @@ def read_triplets_csv(spark: SparkSession, path: str) -> DataFrame:
                       raw["count"].alias("play_count"))
 
 
-def read_triplets_tsv(spark: SparkSession, path: str) -> DataFrame:
-    """Read headerless tab-separated triplets as text lines with an explicit schema.
-
-    Lines are parsed by :func:`cadenza.operators.ingest.parse_triplet_lines`, which keeps the
-    line number and quarantines lines without exactly three fields.
-    """
-    return spark.read.schema("line string").text(path)

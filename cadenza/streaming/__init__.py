@@ -18,3 +18,9 @@ def run_until_caught_up(writer: DataStreamWriter) -> None:
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
+
+
+def print_stream(stream, rows: int = 20) -> None:
+    """Print every micro-batch of a streaming frame to the console until caught up."""
+    run_until_caught_up(stream.writeStream.format("console").option("numRows", rows)
+                        .option("truncate", "false"))

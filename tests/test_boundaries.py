@@ -142,3 +142,21 @@ def test_search_orders_counts_numerically(spark):
     got = catalog.search_songs(spark.createDataFrame(rows, SCHEMAS["triplet_rows"]), "CoPPer")
     assert [r["song_id"] for r in got.orderBy("rank").collect()] == [
         "COPPER|||y", "Copper|||x", "copper|||q"]
+
+
+def test_raw_text_readers_and_console_printer(spark):
+    from cadenza.sources.logs import read_plays, read_triplet_lines
+    from cadenza.streaming import print_stream
+    folder = tempfile.mkdtemp(prefix="raw-")
+    with open(os.path.join(folder, "log.tsv"), "w") as out:
+        out.write("u1\tt\ta\tArtist\tb\tSong\nbad line\nu2\tt\ta\tArtist\tb\tSong\r\n")
+    rows, malformed = read_plays(spark, folder)
+    assert [r["user_id"] for r in rows.orderBy("line_no").collect()] == ["u1", "u2"]
+    assert [r["line"] for r in malformed.collect()] == ["bad line"]
+    with open(os.path.join(folder, "log.tsv"), "w") as out:
+        out.write("u\tSOX\t3\nu\tSOY\n")
+    trips, rejected = read_triplet_lines(spark, folder)
+    assert [tuple(r)[1:] for r in trips.collect()] == [("u", "SOX", "3")]
+    assert rejected.count() == 1
+    # The console sink prints from the JVM; the run must finish cleanly.
+    print_stream(spark.readStream.schema("value string").text(folder))
