@@ -160,3 +160,15 @@ def test_raw_text_readers_and_console_printer(spark):
     assert rejected.count() == 1
     # The console sink prints from the JVM; the run must finish cleanly.
     print_stream(spark.readStream.schema("value string").text(folder))
+
+
+def test_utc_month_ignores_session_time_zone(spark):
+    from cadenza.operators.reports import utc_month
+    df = spark.createDataFrame([("2025-01-01T02:00:00Z",)], "s string").select(
+        F.to_timestamp("s").alias("ts"))
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+        assert df.select(utc_month(F.col("ts"))).first()[0] == "2025-01"
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
