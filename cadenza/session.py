@@ -7,7 +7,6 @@ is set, as in a local test run, is a private folder created and registered.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -62,18 +61,21 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def local_path(path: str) -> str:
-    """Strip a ``file:`` scheme so a path can be used with the local filesystem API."""
-    return path[len("file:"):] if path.startswith("file:") else path
+def is_file(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is a single file, on any filesystem Spark can reach."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return bool(fs.exists(hpath) and fs.getFileStatus(hpath).isFile())
 
 
-def stream_glob(path: str) -> str:
+def stream_glob(spark: SparkSession, path: str) -> str:
     """Path form that a file stream source accepts for a table stored as one file or a folder.
 
     A file source needs a directory or a glob; turning the last character into a one-letter
     character class gives a glob that matches exactly the given path.
     """
     path = path.rstrip("/")
-    if os.path.isfile(local_path(path)):
+    if is_file(spark, path):
         return f"{path[:-1]}[{path[-1]}]"
     return path
