@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from cadenza.operators import recommend, requests
 from cadenza.plans.neighbour_jobs import usable_vectors
-from cadenza.session import run_folder
+from cadenza.session import cut_lineage, run_folder
 from cadenza.sources.tables import read_table, write_any
 
 # Parameters of the test request: epoch seconds of 2026-01-01T00:00:00Z and a client code.
@@ -37,7 +37,8 @@ def result_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """One result message per accepted request whose song has a usable vector, written to the
     result sink."""
     valid, _ = requests.decode_requests(read_table(spark, data_dir, "song_requests"))
-    served = requests.gate_requests(valid).where("accepted").select("seq", "song_id")
+    # Used three times below (size check, search, messages): computed once.
+    served = cut_lineage(requests.gate_requests(valid).where("accepted").select("seq", "song_id"))
     usable = usable_vectors(spark, data_dir)
     lists = recommend.recommendation_lists(served, usable)
     messages = requests.result_messages(served, lists)
