@@ -4,7 +4,7 @@ For an example with merged feature values x_i (repeated indices add up) and weig
 
     s_f = sum_i x_i v_if,   q_f = sum_i x_i^2 v_if^2
     published  phi = 1/2 sum_f (s_f^2 - q_f)
-    as written phi = 1/2 sum_f s_f (s_f - q_f)        (operator precedence of the original code)
+    as written phi = 1/2 sum_f s_f (s_f - q_f)        (an alternative grouping, kept for parity)
     p = sigma(phi)
     gradient   g_if = -y sigma(-y phi) x_i (s_f - x_i v_if) + reg v_if,   y in {-1, +1}
 

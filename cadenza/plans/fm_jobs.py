@@ -26,7 +26,8 @@ def fm_score(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fm_score_as_written(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The score as the original code computes it, for parity checks."""
+    """The score by the alternative formula 1/2 sum s (s - q), for parity with scores stored
+    that way."""
     return _score(spark, data_dir, "as_written")
 
 
