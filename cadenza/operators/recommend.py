@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from cadenza.operators.joins import join_small
 from cadenza.operators.neighbours import nearest, ranked_lists, usable_nonzero
+from cadenza.session import cut_lineage
 from cadenza.sources.history import latest_history
 
 # Serving uses five factor values per song and returns twenty songs per seed.
@@ -55,11 +56,12 @@ def serve_from_history(seeds: DataFrame, history: DataFrame, usable: DataFrame,
                        k: int = LIST_SIZE, dims: int = FACTOR_DIMS) -> DataFrame:
     """Answer seeds from the latest stored list when there is one (source ``history``) and
     compute lists only for the others (source ``computed``)."""
-    wanted = seeds.select(F.col("song_id").alias("seed_id")).where(
-        F.col("seed_id").isNotNull()).distinct()
-    latest = latest_history(history).select("seed_id", "recommendations")
-    hits = join_small(latest, wanted, "seed_id", "inner").select(
-        "seed_id", F.lit("history").alias("source"), "recommendations")
+    wanted = cut_lineage(seeds.select(F.col("song_id").alias("seed_id")).where(
+        F.col("seed_id").isNotNull()).distinct())
+    # Only the requested seeds' history rows reach the latest-row window; computed once.
+    relevant = join_small(history, wanted, "seed_id", "left_semi")
+    latest = cut_lineage(latest_history(relevant).select("seed_id", "recommendations"))
+    hits = latest.select("seed_id", F.lit("history").alias("source"), "recommendations")
     misses = wanted.join(latest.select("seed_id"), "seed_id", "left_anti")
     computed = recommendation_lists(misses.select(F.col("seed_id").alias("song_id")), usable, k, dims)
     return hits.unionByName(computed.select("seed_id", F.lit("computed").alias("source"),
