@@ -172,3 +172,18 @@ def test_utc_month_ignores_session_time_zone(spark):
         assert df.select(utc_month(F.col("ts"))).first()[0] == "2025-01"
     finally:
         spark.conf.set("spark.sql.session.timeZone", before)
+
+
+def test_history_batch_replay_changes_nothing(spark):
+    from cadenza.sources.history import read_history, write_history_batch
+    root = os.path.join(tempfile.mkdtemp(prefix="history-"), "history")
+    first = spark.createDataFrame([("s", ["a", "b"]), ("t", ["c"])],
+                                  "seed_id string, recommendations array<string>")
+    write_history_batch(first, root, 0, "2026-01-01 00:00:00")
+    write_history_batch(first.where("seed_id = 's'").select(
+        "seed_id", F.array(F.lit("z")).alias("recommendations")), root, 1, "2026-01-02 00:00:00")
+    once = sorted(tuple(r) for r in latest_history(read_history(spark, root)).collect())
+    write_history_batch(first.where("seed_id = 's'").select(
+        "seed_id", F.array(F.lit("z")).alias("recommendations")), root, 1, "2026-01-02 00:00:00")
+    twice = sorted(tuple(r) for r in latest_history(read_history(spark, root)).collect())
+    assert once == twice == [("s", ["z"], 1), ("t", ["c"], 0)]
