@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from cadenza.operators import recommend, requests
 from cadenza.plans.neighbour_jobs import usable_vectors

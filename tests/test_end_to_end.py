@@ -7,7 +7,6 @@ import re
 from collections import defaultdict
 
 import numpy as np
-import pytest
 
 from cadenza.plans import mllib_jobs, model_jobs, stream_jobs
 from cadenza.sources.tables import read_table
