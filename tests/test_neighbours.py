@@ -47,8 +47,11 @@ def _catalogue(seed=0, n=400, dims=5):
     return items
 
 
+@pytest.mark.parametrize("probe_pairs", [0, 10 ** 18])
 @pytest.mark.parametrize("metric", ["euclidean", "cosine"])
-def test_exact_search_matches_brute_force(spark, metric):
+def test_exact_search_matches_brute_force(spark, metric, probe_pairs, monkeypatch):
+    # 0: always probe the density and never finish early; 10**18: never probe, finish at once.
+    monkeypatch.setattr(neighbours, "PROBE_MIN_PAIRS", probe_pairs)
     items = _catalogue()
     if metric == "cosine":
         items = [it for it in items if any(x != 0.0 for x in it[1])]
@@ -91,3 +94,17 @@ def test_approximate_search_returns_true_distances(spark):
         for iid, score in found:
             assert score == pytest.approx(float(((np.asarray(lookup[qid])
                                                   - np.asarray(lookup[iid])) ** 2).sum()))
+
+
+@pytest.mark.parametrize("probe_pairs", [0, 1000, 10 ** 18])
+def test_line_shaped_factors_match_brute_force(spark, monkeypatch, probe_pairs):
+    # Rank-one vectors (all components equal) with a long tail, as a constant-start model gives.
+    monkeypatch.setattr(neighbours, "PROBE_MIN_PAIRS", probe_pairs)
+    rng = np.random.default_rng(7)
+    values = np.concatenate([rng.gamma(1.5, 0.05, 300), rng.gamma(1.0, 3.0, 20)])
+    items = [(f"s{i:04d}", [float(v)] * 5) for i, v in enumerate(values)]
+    queries = items[::9]
+    want = _brute(queries, items, 20, "euclidean")
+    got = _run(spark, queries, items, 20)
+    for qid in want:
+        assert [i for i, _ in got[qid]] == [i for i, _ in want[qid]]
