@@ -108,3 +108,16 @@ def test_line_shaped_factors_match_brute_force(spark, monkeypatch, probe_pairs):
     got = _run(spark, queries, items, 20)
     for qid in want:
         assert [i for i, _ in got[qid]] == [i for i, _ in want[qid]]
+
+
+@pytest.mark.parametrize("bound", [50, 10])
+def test_search_without_broadcasting_the_catalogue(spark, monkeypatch, bound):
+    # A bound below the catalogue size forces shuffle joins; 10 also stops broadcasting queries.
+    monkeypatch.setattr(neighbours, "BROADCAST_MAX_ROWS", bound)
+    monkeypatch.setattr(neighbours, "PROBE_MIN_PAIRS", 0)
+    items = _catalogue(seed=5, n=200)
+    queries = items[::13]
+    want = _brute(queries, items, 10, "euclidean")
+    got = _run(spark, queries, items, 10)
+    for qid in want:
+        assert [i for i, _ in got[qid]] == [i for i, _ in want[qid]]
