@@ -45,6 +45,8 @@ REG = 0.0
 # Upper bound on the examples one training task holds in memory.
 SHARD_ROWS = 20_000
 MIN_SHARD_ROWS = 2_000
+# Cogroup partitions per shard when the model is too large to broadcast.
+COGROUP_SPREAD = 4
 
 
 def split_examples(examples: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -275,8 +277,11 @@ def _train_broadcast(per_example: DataFrame, current: DataFrame, shards: int, k:
 
 def _train_cogroup(per_example: DataFrame, current: DataFrame, shards: int, k: int,
                    rounds: int, epochs: int, alpha: float, reg: float, seed: int) -> DataFrame:
+    # Shard ids hash into partitions; four partitions per shard make it rare for two shards to
+    # share a task, and both cogroup sides use the same layout, so examples never move again.
+    layout = shards * COGROUP_SPREAD
     keyed = cut_lineage(per_example.withColumn(
-        "shard", F.pmod(F.xxhash64("row_id"), F.lit(shards))).repartition(shards, "shard"))
+        "shard", F.pmod(F.xxhash64("row_id"), F.lit(shards))).repartition(layout, "shard"))
     shard_features = cut_lineage(keyed.select(
         "shard", F.explode("features").alias("feature")).distinct())
     out_schema = T.StructType([T.StructField("shard", T.LongType()),
@@ -285,7 +290,7 @@ def _train_cogroup(per_example: DataFrame, current: DataFrame, shards: int, k: i
     for r in range(rounds):
         local = shard_features.join(current, "feature", "inner")
         local = local.select(*[F.col(c).alias(c) for c in local.columns]).repartition(
-            shards, "shard")
+            layout, "shard")
         deltas = (keyed.groupBy("shard")
                   .cogroup(local.groupBy("shard"))
                   .applyInPandas(_local_adagrad(k, epochs, alpha, reg, seed * 1000 + r),
