@@ -71,7 +71,9 @@ def merged_features(accepted: DataFrame, keep_empty: bool = False) -> DataFrame:
 
 def _weighted(features: DataFrame, weights: DataFrame, k: int) -> DataFrame:
     """Attach each feature's k weights (zeros for a feature without a row)."""
-    w = weights.select("feature", *[F.col("weights")[f].alias(f"_v{f}") for f in range(k)])
+    # try_element_at: a list shorter than k reads as zero weights instead of failing.
+    w = weights.select("feature", *[F.try_element_at("weights", F.lit(f + 1)).alias(f"_v{f}")
+                                    for f in range(k)])
     joined = join_small(features, w, "feature", "left")
     return joined.select("row_id", "label", "feature", "x",
                          *[F.coalesce(F.col(f"_v{f}"), F.lit(0.0)).alias(f"_v{f}")
@@ -243,11 +245,12 @@ def train(examples: DataFrame, weights: DataFrame, k: int = FACTORS, rounds: int
     parallelism = spark.sparkContext.defaultParallelism
     shards = max(1, math.ceil(n_examples / shard_rows),
                  min(parallelism, math.ceil(n_examples / MIN_SHARD_ROWS)))
-    zeros = F.array_repeat(F.lit(0.0), k)
     example_features = per_example.select(F.explode("features").alias("feature"))
     all_features = weights.select("feature").unionByName(example_features).distinct()
+    # Exactly k values per feature: missing features and missing values start at zero.
     current = cut_lineage(all_features.join(weights, "feature", "left").select(
-        "feature", F.coalesce("weights", zeros).alias("weights")))
+        "feature", F.array(*[F.coalesce(F.try_element_at("weights", F.lit(f + 1)), F.lit(0.0))
+                             for f in range(k)]).alias("weights")))
     # One row per feature: the model size, checked once, decides how weights reach the shards.
     if current.count() <= BROADCAST_MAX_ROWS:
         return _train_broadcast(per_example, current, shards, k, rounds, epochs, alpha, reg, seed)

@@ -73,3 +73,13 @@ def test_training_lowers_log_loss(spark, sf0001, monkeypatch, broadcast):
     features = {r["feature"] for r in trained.collect()}
     assert {r["feature"] for r in start.collect()} <= features
     assert all(np.isfinite(w).all() for w in (r["weights"] for r in trained.collect()))
+
+
+def test_short_weight_lists_read_as_zero(spark):
+    short = spark.createDataFrame([(0, [0.1]), (1, [0.3, -0.1]), (2, [0.5, 0.4])],
+                                  SCHEMAS["fm_weights"])
+    padded = spark.createDataFrame([(0, [0.1, 0.0]), (1, [0.3, -0.1]), (2, [0.5, 0.4])],
+                                   SCHEMAS["fm_weights"])
+    a, _ = fm.score(_example(spark), short, k=2)
+    b, _ = fm.score(_example(spark), padded, k=2)
+    assert sorted(tuple(r) for r in a.collect()) == sorted(tuple(r) for r in b.collect())
