@@ -121,3 +121,14 @@ def test_search_without_broadcasting_the_catalogue(spark, monkeypatch, bound):
     got = _run(spark, queries, items, 10)
     for qid in want:
         assert [i for i, _ in got[qid]] == [i for i, _ in want[qid]]
+
+
+def test_nan_coordinates_rank_last(spark):
+    rng = np.random.default_rng(9)
+    items = [(f"s{i:03d}", rng.normal(size=5).round(3).tolist()) for i in range(60)]
+    items.append(("nan", [float("nan")] * 5))
+    queries = items[:5]
+    got = _run(spark, queries, items, 61)
+    want = _brute(queries, items[:-1], 60, "euclidean")
+    for qid, found in got.items():
+        assert [i for i, _ in found] == [i for i, _ in want[qid]] + ["nan"]
