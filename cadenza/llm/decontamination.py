@@ -8,11 +8,11 @@ from pyspark.sql import functions as F
 from cadenza.llm.tables import ascii_lower, join_stored, stored, text_key
 
 WINDOW_WORDS, SHINGLE_WORDS = 10, 3
-WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
+BETWEEN_WORDS = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 
 
 def _words(text: Column) -> Column:
-    return F.coalesce(F.regexp_extract_all(text, F.lit(WORD), F.lit(0)), F.array().cast("array<string>"))
+    return F.coalesce(F.array_remove(F.split(text, BETWEEN_WORDS), ""), F.array().cast("array<string>"))
 
 
 def _shingles(words: str, size: int) -> Column:
@@ -66,8 +66,9 @@ def find_contamination(documents: DataFrame, items: DataFrame, window: int = WIN
                               F.array().cast("array<string>").alias("item_ids"), empty.alias("hits"))
     item_runs = stored(all_runs(plain, ["item_id", "words"], True), "window-shingles")
     vocabulary = stored(item_runs.select("_run").distinct(), "shingles")
-    counts = join_stored(all_runs(found, [], False), vocabulary, "_run", "inner").groupBy("_run").agg(
-        F.count(F.lit(1)).alias("_times"))
+    # Texts are cut into shingles once; only shingles of the benchmark are kept, with their places.
+    met = stored(join_stored(all_runs(found, ["_id", "_key"], False), vocabulary, "_run", "inner"), "met-shingles")
+    counts = met.groupBy("_run").agg(F.count(F.lit(1)).alias("_times"))
     rarest = (item_runs.join(stored(counts, "shingle-counts"), "_run")
               .groupBy("item_id", "words").agg(F.count(F.lit(1)).alias("_present"), F.max("_n").alias("_size"),
                                                F.min(F.struct("_times", "_at", "_run")).alias("_r"))
@@ -75,7 +76,7 @@ def find_contamination(documents: DataFrame, items: DataFrame, window: int = WIN
               .where(F.col("_present") == F.col("_size") - F.least("_size", F.lit(SHINGLE_WORDS)) + 1)
               .select("item_id", "words", "_size", F.col("_r._at").alias("_offset"), F.col("_r._run").alias("_run")))
     start = F.col("_at") - F.col("_offset")
-    places = (join_stored(all_runs(found, ["_id", "_key"], False), stored(rarest, "rarest-shingles"), "_run", "inner", 512)
+    places = (join_stored(met, stored(rarest, "rarest-shingles"), "_run", "inner", 512)
               .where((start >= 0) & (start + F.col("_size") <= F.col("_n")))
               .groupBy("_id", "_key").agg(F.collect_set(F.struct(start.alias("start"), F.col("_size").alias("size"),
                                                                  F.col("item_id").cast("string").alias("item_id"),
@@ -83,9 +84,12 @@ def find_contamination(documents: DataFrame, items: DataFrame, window: int = WIN
     places = stored(places.withColumnsRenamed({"_id": "_id2", "_key": "_key2"}), "places")
     same = F.col("_id").eqNullSafe(F.col("_id2")) & (F.col("_key") == F.col("_key2"))
     texts = (join_stored(docs, places, same, "inner", 4096)
-             .select("_id2", "_key2", "_places", _words(ascii_lower(F.col("text"))).alias("_w")))
-    verified = F.transform(F.filter("_places", lambda p: F.slice(F.col("_w"), p["start"] + 1, p["size"]) == p["words"]),
-                           lambda p: F.struct(p["start"].alias("start"), p["size"].alias("size"), p["item_id"].alias("item_id")))
+             .select("_id2", "_key2", "_places", F.array(_words(ascii_lower(F.col("text")))).alias("_texts")))
+    # As an element of an array, the split text is bound once for all its places.
+    right = F.flatten(F.transform("_texts", lambda w: F.filter(
+        "_places", lambda p: F.slice(w, p["start"] + 1, p["size"]) == p["words"])))
+    verified = F.transform(right, lambda p: F.struct(p["start"].alias("start"), p["size"].alias("size"),
+                                                     p["item_id"].alias("item_id")))
     hits = stored(texts.select("_id2", "_key2", verified.alias("hits")).where(F.size("hits") > 0)
                   .dropDuplicates(["_id2", "_key2"]), "hits")
     words_hit = F.array_distinct(F.flatten(F.transform(

@@ -23,7 +23,7 @@ NOTICES = {
     "permission to use copy modify and or distribute this software for any purpose": "isc",
     "subject to the terms of the mozilla public license": "mpl",
 }
-MATCHES = "n_words long, matches array<struct<phrase:string,label:string,start:long,rarity:double>>"
+MATCHES = "array<struct<phrase:string,label:string,start:long,rarity:double>>"
 
 
 def rare_word_counts(documents: DataFrame, phrases: dict[str, str], text: str = "text") -> dict[bytes, int]:
@@ -62,7 +62,7 @@ def scan_licenses(documents: DataFrame, phrases: dict[str, str] | None = None, t
         idf = 1 - math.log(counts.get(words[first], 0) + 1) / math.log(total + 1)
         index.setdefault(words[first], []).append((first, second - first, words[second], words, phrase, label, idf))
 
-    def scan(raw: bytes | None) -> dict:
+    def scan(raw: bytes | None) -> list[dict]:
         words = plain_words(raw)
         found = []
         for at in [i for i, w in enumerate(words) if w in index]:
@@ -71,11 +71,9 @@ def scan_licenses(documents: DataFrame, phrases: dict[str, str] | None = None, t
                 if (start >= 0 and at + step < len(words) and words[at + step] == second
                         and words[start:start + len(phrase_words)] == phrase_words):
                     found.append({"phrase": phrase, "label": label, "start": start, "rarity": idf})
-        return {"n_words": len(words), "matches": found}
+        return found
 
-    @F.pandas_udf(MATCHES)
-    def matches(texts: pd.Series) -> pd.DataFrame:
-        return pd.DataFrame([scan(raw) for raw in texts], columns=["n_words", "matches"])
-
-    return (documents.select(*keep, matches(F.col(text).cast("binary")).alias("_found"))
-            .select(*keep, "_found.*"))
+    matches = F.pandas_udf(lambda s: pd.Series([scan(raw) for raw in s], dtype=object), MATCHES)
+    n_words = F.pandas_udf(lambda s: pd.Series([len(plain_words(raw)) for raw in s], dtype="int64"), "long")
+    raw = F.col(text).cast("binary")
+    return documents.select(*keep, n_words(raw).alias("n_words"), matches(raw).alias("matches"))

@@ -85,15 +85,16 @@ def _near_lines(documents: DataFrame, firsts: DataFrame, least: int) -> DataFram
 
     def emit(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
+            rows = []
             for doc_id, key, raw, nos in zip(batch["doc_id"], batch["key"], batch["raw"], batch["_nos"]):
-                nos, rows = set(nos), []
+                nos = set(nos)
                 for no, words in split_lines(raw, least):
                     if no in nos:
                         whole, without = deletion_hashes(words)
                         rows.append((None if pd.isna(doc_id) else int(doc_id), key, no, line_hash(words),
                                      (b" ".join(words)).decode(errors="replace"), whole, without))
-                yield pd.DataFrame(rows, columns=["id", "key", "no", "line", "words", "whole", "without"]
-                                   ).astype({"id": "Int64"})
+            yield pd.DataFrame(rows, columns=["id", "key", "no", "line", "words", "whole", "without"]
+                               ).astype({"id": "Int64"})
 
     lines = stored(chosen.mapInPandas(emit, "id long, key long, no int, line long, words string, whole long, "
                                             "without array<long>"), "neighbourhoods")
@@ -124,10 +125,10 @@ def repeated_lines(documents: DataFrame, least: int = MIN_WORDS) -> DataFrame:
     """
     def emit(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            for doc_id, key, raw in zip(batch["doc_id"], batch["key"], batch["raw"]):
-                rows = [(None if pd.isna(doc_id) else int(doc_id), key, no, line_hash(words), half_hashes(words))
-                        for no, words in split_lines(raw, least)]
-                yield pd.DataFrame(rows, columns=["id", "key", "no", "line", "halves"]).astype({"id": "Int64"})
+            rows = [(None if pd.isna(doc_id) else int(doc_id), key, no, line_hash(words), half_hashes(words))
+                    for doc_id, key, raw in zip(batch["doc_id"], batch["key"], batch["raw"])
+                    for no, words in split_lines(raw, least)]
+            yield pd.DataFrame(rows, columns=["id", "key", "no", "line", "halves"]).astype({"id": "Int64"})
 
     docs = documents.select("doc_id", text_key().alias("key"), F.col("text").cast("binary").alias("raw"))
     lines = stored(docs.mapInPandas(emit, "id long, key long, no int, line long, halves array<long>"), "lines")

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cadenza.llm.tables import SPACED_WORD, join_stored, stored, text_key
+from cadenza.llm.tables import ASCII_SPACE, join_stored, stored, text_key
 from cadenza.operators.ranking import global_row_number
 
 WEIGHT_CYCLE = (3, 1, 2)
@@ -13,7 +13,8 @@ WEIGHT_CYCLE = (3, 1, 2)
 
 def n_words(text: str = "text") -> Column:
     """Number of words between ASCII white space; 0 for a missing text."""
-    return F.coalesce(F.regexp_count(F.col(text), F.lit(SPACED_WORD)), F.lit(0)).cast("long")
+    words = F.array_remove(F.split(F.coalesce(text, F.lit("")), ASCII_SPACE), "")
+    return F.size(words).cast("long")
 
 
 def source_weights(documents: DataFrame, source: str = "source",

@@ -106,13 +106,14 @@ def allocate_thresholds(n: int, both: np.ndarray, max_bits: int) -> list[tuple[l
 
 def spanning_links(prints: np.ndarray, max_bits: int) -> list[tuple[int, int]]:
     """Links that join everything within ``max_bits`` as all such pairs would, one less than the rows at most."""
-    links, left = [], prints
+    # Unsigned: numpy counts the bits of a negative number's absolute value.
+    links, left = [], prints.view(np.uint64)
     while len(left) > 1:
         queue, left = [left[0]], left[1:]
         while queue and len(left):
             near = np.bitwise_count(left ^ queue[-1]) <= max_bits
             at = queue.pop()
-            links += [(int(at), int(x)) for x in left[near]]
+            links += zip([int(at.view(np.int64))] * near.sum(), left[near].view(np.int64).tolist())
             queue += list(left[near])
             left = left[~near]
     return links
@@ -149,7 +150,7 @@ def close_links(prints: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
 
     @F.pandas_udf("array<struct<a:long,b:long>>")
     def link(lists: pd.Series) -> pd.Series:
-        return pd.Series([[{"a": a, "b": b} for a, b in spanning_links(np.asarray(x), max_bits)] for x in lists])
+        return pd.Series([[{"a": a, "b": b} for a, b in spanning_links(np.asarray(x, np.int64), max_bits)] for x in lists])
 
     return pairs.select(F.inline(link("fps"))).distinct()
 

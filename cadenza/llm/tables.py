@@ -10,8 +10,7 @@ from cadenza.session import run_folder
 # Largest estimated size of a table that is sent whole to every executor.
 BROADCAST_BYTES = 32 << 20
 
-# Words between ASCII white space.
-SPACED_WORD = r"[^\x20\x09-\x0D]+"
+ASCII_SPACE = r"[\x20\x09-\x0D]+"
 
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
