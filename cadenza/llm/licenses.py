@@ -7,7 +7,7 @@ from collections import Counter
 from collections.abc import Iterator
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cadenza.llm.words import plain_words
@@ -23,7 +23,7 @@ NOTICES = {
     "permission to use copy modify and or distribute this software for any purpose": "isc",
     "subject to the terms of the mozilla public license": "mpl",
 }
-MATCHES = "array<struct<phrase:string,label:string,start:long,rarity:double>>"
+PLACES = "array<struct<phrase:int,start:long>>"
 
 
 def rare_word_counts(documents: DataFrame, phrases: dict[str, str], text: str = "text") -> dict[bytes, int]:
@@ -35,7 +35,8 @@ def rare_word_counts(documents: DataFrame, phrases: dict[str, str], text: str =
         for batch in batches:
             for raw in batch["raw"]:
                 seen.update(wanted.intersection(plain_words(raw)))
-        yield pd.DataFrame({"word": [w.decode() for w in seen], "n": list(seen.values())})
+        yield pd.DataFrame({"word": pd.Series([w.decode() for w in seen], dtype=object),
+                            "n": pd.Series(list(seen.values()), dtype="int64")})
 
     rows = (documents.select(F.col(text).cast("binary").alias("raw")).mapInPandas(count, "word string, n long")
             .groupBy("word").agg(F.sum("n").alias("n")).collect())  # one row for each licence word at most
@@ -55,25 +56,34 @@ def scan_licenses(documents: DataFrame, phrases: dict[str, str] | None = None, t
     counts = rare_word_counts(documents, phrases, text)
     total = max(2, sum(counts.values()) + 1)
     index: dict[bytes, list] = {}
-    for phrase, label in phrases.items():
+    known = []
+    for number, (phrase, label) in enumerate(phrases.items()):
         words = phrase.encode().split()
         rare = sorted(range(len(words)), key=lambda i: (counts.get(words[i], 0), words[i], i))
         first, second = rare[0], rare[min(1, len(rare) - 1)]
         idf = 1 - math.log(counts.get(words[first], 0) + 1) / math.log(total + 1)
-        index.setdefault(words[first], []).append((first, second - first, words[second], words, phrase, label, idf))
+        index.setdefault(words[first], []).append((first, second - first, words[second], words, number))
+        known.append(F.struct(F.lit(phrase).alias("phrase"), F.lit(label).alias("label"), F.lit(idf).alias("rarity")))
 
     def scan(raw: bytes | None) -> list[dict]:
         words = plain_words(raw)
         found = []
         for at in [i for i, w in enumerate(words) if w in index]:
-            for offset, step, second, phrase_words, phrase, label, idf in index[words[at]]:
+            for offset, step, second, phrase_words, number in index[words[at]]:
                 start = at - offset
                 if (start >= 0 and at + step < len(words) and words[at + step] == second
                         and words[start:start + len(phrase_words)] == phrase_words):
-                    found.append({"phrase": phrase, "label": label, "start": start, "rarity": idf})
+                    found.append({"phrase": number, "start": start})
         return found
 
-    matches = F.pandas_udf(lambda s: pd.Series([scan(raw) for raw in s], dtype=object), MATCHES)
+    places = F.pandas_udf(lambda s: pd.Series([scan(raw) for raw in s], dtype=object), PLACES)
     n_words = F.pandas_udf(lambda s: pd.Series([len(plain_words(raw)) for raw in s], dtype="int64"), "long")
     raw = F.col(text).cast("binary")
-    return documents.select(*keep, n_words(raw).alias("n_words"), matches(raw).alias("matches"))
+    found = documents.select(*keep, n_words(raw).alias("n_words"), places(raw).alias("_places"))
+
+    def match(place: Column) -> Column:
+        of = F.get(F.array(*known), place["phrase"])
+        return F.struct(of["phrase"].alias("phrase"), of["label"].alias("label"), place["start"].alias("start"),
+                        of["rarity"].alias("rarity"))
+
+    return found.select(*keep, "n_words", F.transform("_places", match).alias("matches"))

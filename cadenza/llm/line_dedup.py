@@ -54,7 +54,9 @@ def half_hashes(words: list[bytes]) -> list[int]:
 def deletion_hashes(words: list[bytes]) -> tuple[int, np.ndarray]:
     """Hash of the whole line, and of the line without each of its words in turn."""
     with np.errstate(over="ignore"):
-        powers = np.cumprod(np.concatenate([[1], np.full(len(words) - 1, _BASE, np.uint64)]).astype(np.uint64))
+        powers = np.full(len(words), _BASE, np.uint64)
+        powers[0] = 1
+        powers = np.cumprod(powers, dtype=np.uint64)
         terms = np.array([xxhash.xxh64_intdigest(w, 1) for w in words], np.uint64) * powers
         upto = np.cumsum(terms, dtype=np.uint64)
         rest = (upto[-1] - upto) * np.uint64(_INVERSE)
@@ -94,7 +96,7 @@ def _near_lines(documents: DataFrame, firsts: DataFrame, least: int) -> DataFram
                         rows.append((None if pd.isna(doc_id) else int(doc_id), key, no, line_hash(words),
                                      (b" ".join(words)).decode(errors="replace"), whole, without))
             yield pd.DataFrame(rows, columns=["id", "key", "no", "line", "words", "whole", "without"]
-                               ).astype({"id": "Int64"})
+                               ).astype({"id": "Int64", "words": object})
 
     lines = stored(chosen.mapInPandas(emit, "id long, key long, no int, line long, words string, whole long, "
                                             "without array<long>"), "neighbourhoods")
