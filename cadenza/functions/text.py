@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 SONG_SEPARATOR = "|||"
 
 # A play count is an optional minus sign and ASCII digits once surrounding spaces are removed.
-_COUNT_PATTERN = r"^-?[0-9]+$"
+_COUNT_PATTERN = r"\A-?[0-9]+\z"
 
 
 def _col(c) -> Column:

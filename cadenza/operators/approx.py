@@ -18,6 +18,8 @@ QUANTILE_ACCURACY = 10_000
 TOP_K = 200
 TRACKED_ITEMS = 20_000
 HEAVY_SHARE = 0.01
+# Sketch size for listeners of a song, as a power of two: errors stay under about 2%.
+SKETCH_BITS = 14
 REPORT_SHARE = 0.0095
 
 
@@ -32,7 +34,7 @@ def catalog_estimates(plays: DataFrame) -> DataFrame:
 def listeners_per_song(plays: DataFrame) -> DataFrame:
     """Estimated distinct listeners of every song (at least 1)."""
     return plays.groupBy("song_id").agg(F.greatest(
-        F.approx_count_distinct("user_id", DISTINCT_RSD), F.lit(1)).cast("double")
+        F.hll_sketch_estimate(F.hll_sketch_agg("user_id", F.lit(SKETCH_BITS))), F.lit(1)).cast("double")
         .alias("listeners"))
 
 

@@ -79,6 +79,8 @@ def first_n_by(df: DataFrame, key: Column, n: int, tiebreak: list[Column] | None
 
     Rows tied on the threshold value are chosen by ``tiebreak`` ascending.
     """
+    if n < 1:
+        return df.limit(0)
     found = nth_smallest(df, key, n)
     if found is None:
         return df.where(key.isNotNull())

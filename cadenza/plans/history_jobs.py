@@ -35,7 +35,8 @@ def upsert_history(spark: SparkSession, data_dir: str) -> DataFrame:
     replayed micro-batch would) replaces the same folder, leaving the result unchanged.
     """
     log = read_table(spark, data_dir, "history_log")
-    next_batch = (log.agg(F.max("batch_id")).first()[0] or -1) + 1
+    largest = log.agg(F.max("batch_id")).first()[0]
+    next_batch = 0 if largest is None else largest + 1
     lists = recommend.recommendation_lists(read_table(spark, data_dir, "seed_songs"),
                                            usable_vectors(spark, data_dir))
     root = run_folder(spark, "history")

@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cadenza.operators import approx, ingest, sampling, validate
 from cadenza.session import run_folder
-from cadenza.sources.tables import read_table, with_row_identity, write_any
+from cadenza.sources.tables import read_table, write_any
 
-IDENTITY = ["_file", "_row"]
+IDENTITY = ["_content", "_copy"]
 # Test parameters: sample fraction, number of seed songs, split count and the seed.
 SAMPLE_FRACTION = 0.1
 SEED_SONGS = 5
@@ -18,7 +18,14 @@ SEED = 2024
 
 
 def _with_identity(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return with_row_identity(read_table(spark, data_dir, name))
+    """Rows with a hash of their content and a number among equal rows.
+
+    Both stay the same however the table's rows are laid out in files.
+    """
+    rows = read_table(spark, data_dir, name)
+    parts = [part for c in rows.columns for part in (F.col(c), F.col(c).isNull())]
+    hashed = rows.withColumn("_content", F.xxhash64(*parts))
+    return hashed.withColumn("_copy", F.row_number().over(Window.partitionBy("_content").orderBy("_content")))
 
 
 def sample_triplets(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -32,8 +39,8 @@ def sample_triplets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sample_seeds(spark: SparkSession, data_dir: str) -> DataFrame:
     """About five random songs of the factor table, for test requests."""
-    rows = _with_identity(spark, data_dir, "song_vectors")
-    return sampling.sample_ids(rows, SEED_SONGS, SEED, IDENTITY).select("song_id")
+    rows = read_table(spark, data_dir, "song_vectors")
+    return sampling.sample_ids(rows, SEED_SONGS, SEED, ["song_id"]).select("song_id")
 
 
 def sample_exact(spark: SparkSession, data_dir: str) -> DataFrame:
