@@ -84,13 +84,15 @@ def fit_rules(x: np.ndarray, y: np.ndarray) -> tuple[float, list[tuple[Rule, flo
     design = np.stack([rules[r] for r in names], 1).astype(np.float32)
     weights = np.zeros(len(names), np.float32)
     ahead, last, t = weights, weights, 1.0
-    rate = 4 * len(y) / np.linalg.norm(design.T @ design, 2)
+    rate = float(4 * len(y) / np.linalg.norm(design.T @ design, 2))
+    # All in single precision: one double would copy the whole design to doubles in every step.
+    truth = y.astype(np.float32)
     for _ in range(STEPS):
-        error = 1 / (1 + np.exp(-(design @ ahead + offset))) - y
+        error = 1 / (1 + np.exp(-(design @ ahead + offset))) - truth
         moved = ahead - rate * (design.T @ error) / len(y)
         weights = np.sign(moved) * np.maximum(np.abs(moved) - rate * PENALTY, 0)
         offset -= float(error.mean())
-        t, before = (1 + np.sqrt(1 + 4 * t * t)) / 2, t
+        t, before = (1 + (1 + 4 * t * t) ** 0.5) / 2, t
         ahead, last = weights + (before - 1) / t * (weights - last), weights
     return offset, [(r, float(w)) for r, w in zip(names, weights) if w]
 
