@@ -16,10 +16,7 @@ weight table (one row per feature) is broadcast only behind a row-count check.
 
 Training (:func:`train`) is parallel SGD with parameter mixing: examples are split into shards of
 bounded size; every round each shard runs ``epochs`` AdaGrad passes over its own examples in a
-seeded order, and the new weight of a feature is the old one plus the mean change over all
-shards.  A model within the broadcast bound is broadcast every round (as Spark ML's own gradient
-descent does); a larger one reaches each shard through a cogroup carrying only the shard's
-features.
+seeded order, and a feature's weights move by the mean change over the shards that hold it.
 """
 
 from __future__ import annotations
@@ -30,7 +27,6 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from cadenza.operators.joins import BROADCAST_MAX_ROWS, join_small
 from cadenza.session import cut_lineage
@@ -42,11 +38,11 @@ ROUNDS = 50
 EPOCHS = 5
 STEP = 0.01
 REG = 0.0
-# Upper bound on the examples one training task holds in memory.
+# Examples in a shard at most; small inputs are cut finer, into up to LEAST_SHARDS shards.
 SHARD_ROWS = 20_000
 MIN_SHARD_ROWS = 2_000
-# Cogroup partitions per shard when the model is too large to broadcast.
-COGROUP_SPREAD = 4
+LEAST_SHARDS = 64
+SHARDS_A_TASK = 4
 
 
 def split_examples(examples: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -150,158 +146,116 @@ def gradient(examples: DataFrame, weights: DataFrame, k: int = FACTORS,
         F.array(*[F.sum(f"_g{f}") for f in range(k)]).alias("gradient"))
 
 
-def _adagrad_passes(rows: list, weights: dict, k: int, epochs: int, alpha: float, reg: float,
-                    rng: np.random.Generator) -> None:
-    """AdaGrad over ``rows`` of ``(features, values, y)`` in place on ``weights``, a dict from
-    feature to a list of k floats.  Squared-gradient sums start at 1 for this call."""
-    g2 = {f: [1.0] * k for f in weights}
+def _adagrad_passes(weights: np.ndarray, features: np.ndarray, xs: np.ndarray, sizes: np.ndarray, y: np.ndarray,
+                    epochs: int, alpha: float, reg: float, rng: np.random.Generator) -> None:
+    """AdaGrad in place on ``weights`` (features x k), over examples that lie one after another.
+
+    Example i owns the next ``sizes[i]`` entries of ``features`` (rows of ``weights``) and ``xs``.
+    Squared-gradient sums start at 1 for this call.
+    """
+    ends = np.cumsum(sizes)
+    g2 = np.ones_like(weights)
     for _ in range(epochs):
-        for pos in rng.permutation(len(rows)):
-            feats, xs, y = rows[pos]
-            if not feats:
-                continue
-            vs = [weights[f] for f in feats]
-            s = [0.0] * k
-            q = [0.0] * k
-            for xi, v in zip(xs, vs):
-                for f in range(k):
-                    a = xi * v[f]
-                    s[f] += a
-                    q[f] += a * a
-            phi = 0.5 * sum(s[f] * s[f] - q[f] for f in range(k))
-            t = y * phi
-            tail = 0.0 if t > 700.0 else (1.0 if t < -700.0 else 1.0 / (1.0 + math.exp(t)))
-            scale = -y * tail
-            grads = [[scale * xi * (s[f] - xi * v[f]) + reg * v[f] for f in range(k)]
-                     for xi, v in zip(xs, vs)]
-            for feat, v, grad in zip(feats, vs, grads):
-                acc = g2[feat]
-                for f in range(k):
-                    acc[f] += grad[f] * grad[f]
-                    v[f] -= alpha * grad[f] / math.sqrt(acc[f])
-
-
-def _example_rows(frame: pd.DataFrame) -> list:
-    return [([int(f) for f in fs], [float(x) for x in xs], float(y))
-            for fs, xs, y in zip(frame["features"], frame["xs"], frame["y"])]
-
-
-def _local_adagrad(k: int, epochs: int, alpha: float, reg: float, seed: int):
-    """Per-shard AdaGrad passes with the shard's own weights, as a cogrouped pandas function."""
-    def run(key, examples: pd.DataFrame, weights: pd.DataFrame) -> pd.DataFrame:
-        shard = int(key[0])
-        if weights.empty or examples.empty:
-            return pd.DataFrame({"shard": [], "feature": [], "weights": []})
-        start = {int(f): [float(x) for x in w] for f, w in zip(weights["feature"], weights["weights"])}
-        local = {f: list(w) for f, w in start.items()}
-        _adagrad_passes(_example_rows(examples), local, k, epochs, alpha, reg,
-                        np.random.default_rng([seed, shard]))
-        feats = sorted(local)
-        return pd.DataFrame({"shard": shard, "feature": np.asarray(feats, dtype="int32"),
-                             "weights": [[a - b for a, b in zip(local[f], start[f])] for f in feats]})
+        for i in rng.permutation(len(y)):
+            own = slice(ends[i] - sizes[i], ends[i])
+            at, x = features[own], xs[own, None]
+            v = weights[at]
+            a = x * v
+            s = a.sum(0)
+            phi = 0.5 * (s @ s - np.vdot(a, a))
+            scale = -y[i] / (1.0 + math.exp(min(y[i] * phi, 700.0)))
+            grad = scale * x * (s - a) + reg * v
+            sums = g2[at] + grad * grad
+            g2[at] = sums
+            weights[at] = v - alpha * grad / np.sqrt(sums)
+
+
+def _shard_changes(k: int, epochs: int, alpha: float, reg: float, seed: list[int], model=None):
+    """Change of every feature's weights in each shard, for ``mapInPandas``.
+
+    The weights come from the broadcast ``model`` (sorted features, weights) or, without one, from
+    the shard's column ``start``, in the order of its distinct features.
+    """
+    def run(batches):
+        for batch in batches:
+            for row in batch.to_dict("records"):
+                features, at = np.unique(row["features"], return_inverse=True)
+                if model is None:
+                    start = np.reshape(row["start"], (-1, k))
+                else:
+                    known, weights = model.value
+                    start = weights[np.searchsorted(known, features)]
+                local = start.copy()
+                _adagrad_passes(local, at, row["xs"], row["sizes"], row["y"], epochs, alpha, reg,
+                                np.random.default_rng([*seed, row["shard"]]))
+                yield pd.DataFrame({"feature": features, **{f"d{f}": (local - start)[:, f] for f in range(k)}})
     return run
 
 
-def _partition_adagrad(model, k: int, epochs: int, alpha: float, reg: float, seed: int):
-    """Per-partition AdaGrad passes against a broadcast model, for ``mapInPandas``."""
-    def run(batches):
-        from pyspark import TaskContext
-        frames = list(batches)
-        if not frames:
-            return
-        rows = _example_rows(pd.concat(frames, ignore_index=True))
-        table = model.value
-        touched = sorted({f for feats, _, _ in rows for f in feats})
-        start = {f: list(table.get(f, [0.0] * k)) for f in touched}
-        local = {f: list(w) for f, w in start.items()}
-        part = TaskContext.get().partitionId()
-        _adagrad_passes(rows, local, k, epochs, alpha, reg, np.random.default_rng([seed, part]))
-        yield pd.DataFrame({"feature": np.asarray(touched, dtype="int32"),
-                            "delta": [[a - b for a, b in zip(local[f], start[f])] for f in touched]})
-    return run
+def _shards(examples: DataFrame, shard_rows: int | None) -> DataFrame:
+    """One row per shard: its examples in order of ``row_id``, as flat arrays.
+
+    The number of shards follows from the number of examples alone, and an example's shard from
+    its ``row_id``, so neither the cluster nor the layout of the input changes the training.
+    """
+    accepted, _ = split_examples(examples)
+    merged = merged_features(accepted.where(F.col("label").isNotNull()))
+    per_example = cut_lineage(
+        merged.where((F.col("x") != 0.0) & F.col("feature").isNotNull()).groupBy("row_id", "label")
+        .agg(F.sort_array(F.collect_list(F.struct("feature", "x"))).alias("fx"))
+        .select("row_id", F.when(F.col("label") == 1.0, 1.0).otherwise(-1.0).alias("y"), "fx"))
+    n = per_example.count()
+    shards = max(1, math.ceil(n / (shard_rows or SHARD_ROWS)),
+                 0 if shard_rows else min(LEAST_SHARDS, math.ceil(n / MIN_SHARD_ROWS)))
+    rows = (per_example.groupBy(F.pmod(F.xxhash64("row_id"), F.lit(shards)).alias("shard"))
+            .agg(F.sort_array(F.collect_list(F.struct("row_id", "y", "fx"))).alias("e")))
+    fx = F.flatten("e.fx")
+    return cut_lineage(rows.select("shard", fx["feature"].alias("features"), fx["x"].alias("xs"),
+                                   F.transform("e.fx", F.size).alias("sizes"), F.col("e.y").alias("y"))
+                       .repartition(math.ceil(shards / SHARDS_A_TASK)))
 
 
 def train(examples: DataFrame, weights: DataFrame, k: int = FACTORS, rounds: int = ROUNDS,
           epochs: int = EPOCHS, alpha: float = STEP, reg: float = REG, seed: int = 17,
-          shard_rows: int = SHARD_ROWS) -> DataFrame:
+          shard_rows: int | None = None) -> DataFrame:
     """Trained ``(feature, weights)`` for every feature in ``weights`` or in any example.
 
-    When the model (one row per feature) is within the broadcast bound it is broadcast each
-    round and every partition of the examples is one shard (``mapInPandas``); otherwise each
-    shard receives only its own features' weights through a cogroup.
+    A model within the broadcast bound is broadcast each round; of a larger one, each shard is
+    joined with its own features' weights.  Both ways train the same weights.
     """
     spark = examples.sparkSession
-    accepted, _ = split_examples(examples)
-    merged = merged_features(accepted.where(F.col("label").isNotNull()))
-    per_example = (merged.where(F.col("x") != 0.0)
-                   .groupBy("row_id", "label")
-                   .agg(F.sort_array(F.collect_list(F.struct("feature", "x"))).alias("_fx"))
-                   .select("row_id", F.col("_fx.feature").alias("features"),
-                           F.col("_fx.x").alias("xs"),
-                           F.when(F.col("label") == 1.0, 1.0).otherwise(-1.0).alias("y")))
-    per_example = cut_lineage(per_example)
-    n_examples = per_example.count()
-    # Bounded shard size; below that, enough shards to keep every core busy.
-    parallelism = spark.sparkContext.defaultParallelism
-    shards = max(1, math.ceil(n_examples / shard_rows),
-                 min(parallelism, math.ceil(n_examples / MIN_SHARD_ROWS)))
-    example_features = per_example.select(F.explode("features").alias("feature"))
-    all_features = weights.select("feature").unionByName(example_features).distinct()
+    shards = _shards(examples, shard_rows)
+    used = shards.select("shard", F.explode(F.array_distinct("features")).alias("feature"))
+    features = weights.select("feature").unionByName(used.select("feature")).dropna().distinct()
     # Exactly k values per feature: missing features and missing values start at zero.
-    current = cut_lineage(all_features.join(weights, "feature", "left").select(
+    current = cut_lineage(features.join(weights, "feature", "left").select(
         "feature", F.array(*[F.coalesce(F.try_element_at("weights", F.lit(f + 1)), F.lit(0.0))
                              for f in range(k)]).alias("weights")))
-    # One row per feature: the model size, checked once, decides how weights reach the shards.
-    if current.count() <= BROADCAST_MAX_ROWS:
-        return _train_broadcast(per_example, current, shards, k, rounds, epochs, alpha, reg, seed)
-    return _train_cogroup(per_example, current, shards, k, rounds, epochs, alpha, reg, seed)
+    schema = ", ".join(["feature int"] + [f"d{f} double" for f in range(k)])
 
+    def mean_changes(rows: DataFrame, r: int, model=None) -> DataFrame:
+        changes = rows.mapInPandas(_shard_changes(k, epochs, alpha, reg, [seed, r], model), schema)
+        # Shards without a feature say nothing about it, so they don't count in its mean.
+        return changes.groupBy("feature").agg(*[F.avg(f"d{f}").alias(f"d{f}") for f in range(k)])
 
-def _train_broadcast(per_example: DataFrame, current: DataFrame, shards: int, k: int,
-                     rounds: int, epochs: int, alpha: float, reg: float, seed: int) -> DataFrame:
-    spark = per_example.sparkSession
-    # Round-robin partitions are the shards: balanced, and each task holds one shard.
-    sharded = cut_lineage(per_example.repartition(shards))
-    model = {int(r["feature"]): [float(x) for x in r["weights"]] for r in current.collect()}
-    out_schema = "feature int, delta array<double>"
-    for r in range(rounds):
-        shipped = spark.sparkContext.broadcast(model)
-        deltas = sharded.mapInPandas(
-            _partition_adagrad(shipped, k, epochs, alpha, reg, seed * 1000 + r), out_schema)
-        mean = deltas.groupBy("feature").agg(
-            *[(F.sum(F.col("delta")[f]) / F.lit(float(shards))).alias(f"_d{f}") for f in range(k)])
-        for row in mean.collect():
-            w = model[int(row["feature"])]
-            model[int(row["feature"])] = [w[f] + row[f"_d{f}"] for f in range(k)]
-        shipped.unpersist()
-    rows = [(f, w) for f, w in sorted(model.items())]
-    return spark.createDataFrame(rows, "feature int, weights array<double>")
-
-
-def _train_cogroup(per_example: DataFrame, current: DataFrame, shards: int, k: int,
-                   rounds: int, epochs: int, alpha: float, reg: float, seed: int) -> DataFrame:
-    # Shard ids hash into partitions; four partitions per shard make it rare for two shards to
-    # share a task, and both cogroup sides use the same layout, so examples never move again.
-    layout = shards * COGROUP_SPREAD
-    keyed = cut_lineage(per_example.withColumn(
-        "shard", F.pmod(F.xxhash64("row_id"), F.lit(shards))).repartition(layout, "shard"))
-    shard_features = cut_lineage(keyed.select(
-        "shard", F.explode("features").alias("feature")).distinct())
-    out_schema = T.StructType([T.StructField("shard", T.LongType()),
-                               T.StructField("feature", T.IntegerType()),
-                               T.StructField("weights", T.ArrayType(T.DoubleType()))])
+    if current.count() <= BROADCAST_MAX_ROWS:
+        rows = current.orderBy("feature").collect()
+        known = np.array([row["feature"] for row in rows], np.int32)
+        values = np.array([row["weights"] for row in rows], np.float64).reshape(-1, k)
+        for r in range(rounds):
+            model = spark.sparkContext.broadcast((known, values))
+            change = mean_changes(shards, r, model).toArrow().to_pandas()
+            values = values.copy()
+            values[np.searchsorted(known, change["feature"])] += change.drop(columns="feature").to_numpy()
+            model.unpersist()
+        return spark.createDataFrame(list(zip(known.tolist(), values.tolist())),
+                                     "feature int, weights array<double>")
     for r in range(rounds):
-        local = shard_features.join(current, "feature", "inner")
-        local = local.select(*[F.col(c).alias(c) for c in local.columns]).repartition(
-            layout, "shard")
-        deltas = (keyed.groupBy("shard")
-                  .cogroup(local.groupBy("shard"))
-                  .applyInPandas(_local_adagrad(k, epochs, alpha, reg, seed * 1000 + r),
-                                 out_schema))
-        mean_delta = deltas.groupBy("feature").agg(
-            *[(F.sum(F.col("weights")[f]) / F.lit(float(shards))).alias(f"_d{f}")
-              for f in range(k)])
-        current = cut_lineage(current.join(mean_delta, "feature", "left").select(
-            "feature", F.array(*[F.col("weights")[f] + F.coalesce(F.col(f"_d{f}"), F.lit(0.0))
+        start = (used.join(current, "feature").groupBy("shard")
+                 .agg(F.sort_array(F.collect_list(F.struct("feature", "weights"))).alias("w"))
+                 .select("shard", F.flatten("w.weights").alias("start")))
+        change = mean_changes(shards.join(start, "shard"), r)
+        current = cut_lineage(current.join(change, "feature", "left").select(
+            "feature", F.array(*[F.col("weights")[f] + F.coalesce(f"d{f}", F.lit(0.0))
                                  for f in range(k)]).alias("weights")))
     return current

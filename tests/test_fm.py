@@ -44,12 +44,34 @@ def test_log_loss_and_gradient(spark):
     assert grads[0][1] == pytest.approx([-0.297, 0.099], abs=1e-6)
 
 
-def test_one_adagrad_step(spark):
-    weights = {f: list(w) for f, w in WEIGHTS}
-    fm._adagrad_passes([([0, 1], [1.0, 2.0], 1.0)], weights, 2, 1, 0.01, 0.0,
-                       np.random.default_rng(0))
+def test_one_adagrad_step():
+    weights = np.array([w for _, w in WEIGHTS])
+    fm._adagrad_passes(weights, np.array([0, 1]), np.array([1.0, 2.0]), np.array([2]), np.array([1.0]),
+                       1, 0.01, 0.0, np.random.default_rng(0))
     assert weights[0] == pytest.approx([0.102847, 0.199015], abs=1e-6)
-    assert weights[2] == [0.5, 0.4]
+    assert weights[2].tolist() == [0.5, 0.4]
+
+
+def test_weights_do_not_depend_on_layout_or_on_how_the_model_travels(spark, sf0001, monkeypatch):
+    examples = read_table(spark, sf0001, "fm_examples")
+    start = read_table(spark, sf0001, "fm_weights")
+
+    def trained(rows):
+        got = fm.train(rows, start, rounds=2, shard_rows=50).orderBy("feature").collect()
+        return [r["feature"] for r in got], np.array([r["weights"] for r in got])
+
+    features, weights = trained(examples)
+    monkeypatch.setattr(fm, "BROADCAST_MAX_ROWS", 0)
+    others, joined = trained(examples.repartition(5, "label", "row_id"))
+    assert features == others
+    np.testing.assert_allclose(joined, weights, atol=1e-9)
+
+
+def test_many_shards_still_learn(spark, sf001):
+    examples = read_table(spark, sf001, "fm_examples")
+    start = read_table(spark, sf001, "fm_weights")
+    trained = fm.train(examples, start, rounds=3, shard_rows=-(-examples.count() // 25))
+    assert fm.log_loss(fm.score(examples, trained)[0]).first()["log_loss"] < 0.682
 
 
 def test_repeated_indices_add_up(spark):
