@@ -42,7 +42,6 @@ REG = 0.0
 SHARD_ROWS = 20_000
 MIN_SHARD_ROWS = 2_000
 LEAST_SHARDS = 64
-SHARDS_A_TASK = 4
 
 
 def split_examples(examples: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -153,17 +152,17 @@ def _adagrad_passes(weights: np.ndarray, features: np.ndarray, xs: np.ndarray, s
     Example i owns the next ``sizes[i]`` entries of ``features`` (rows of ``weights``) and ``xs``.
     Squared-gradient sums start at 1 for this call.
     """
-    ends = np.cumsum(sizes)
+    cuts = np.cumsum(sizes)[:-1]
+    examples = list(zip(np.split(features, cuts), np.split(xs[:, None], cuts), y.tolist()))
     g2 = np.ones_like(weights)
     for _ in range(epochs):
         for i in rng.permutation(len(y)):
-            own = slice(ends[i] - sizes[i], ends[i])
-            at, x = features[own], xs[own, None]
+            at, x, sign = examples[i]
             v = weights[at]
             a = x * v
             s = a.sum(0)
             phi = 0.5 * (s @ s - np.vdot(a, a))
-            scale = -y[i] / (1.0 + math.exp(min(y[i] * phi, 700.0)))
+            scale = -sign / (1.0 + math.exp(min(sign * phi, 700.0)))
             grad = scale * x * (s - a) + reg * v
             sums = g2[at] + grad * grad
             g2[at] = sums
@@ -212,7 +211,7 @@ def _shards(examples: DataFrame, shard_rows: int | None) -> DataFrame:
     fx = F.flatten("e.fx")
     return cut_lineage(rows.select("shard", fx["feature"].alias("features"), fx["x"].alias("xs"),
                                    F.transform("e.fx", F.size).alias("sizes"), F.col("e.y").alias("y"))
-                       .repartition(math.ceil(shards / SHARDS_A_TASK)))
+                       .repartitionByRange(shards, "shard"))
 
 
 def train(examples: DataFrame, weights: DataFrame, k: int = FACTORS, rounds: int = ROUNDS,
