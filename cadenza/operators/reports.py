@@ -6,12 +6,14 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cadenza.functions.messages import decode_request_value
-from cadenza.functions.text import non_empty, parse_count, split_tabs, strip_one_cr
+from cadenza.functions.text import non_empty, parse_count, song_id, split_tabs, strip_one_cr
 from cadenza.functions.vectors import first_k_usable
 from cadenza.operators.validate import fits_limits
 
 # Songs kept per user by the favourites report.
 USER_TOP = 10
+# Longest pause within a listening session.
+SESSION_GAP_MINUTES = 30
 
 
 def user_top_songs(triplets: DataFrame, n: int = USER_TOP) -> DataFrame:
@@ -41,6 +43,42 @@ def monthly_song_plays(listens: DataFrame) -> DataFrame:
         .agg(F.count(F.lit(1)).alias("plays"))
 
 
+def double_submissions(listens: DataFrame) -> DataFrame:
+    """Plays per UTC day and how many of them repeat another row in every column.
+
+    Of n equal rows one is the play and n - 1 are repeats; rows without a time have day null.
+    """
+    day = F.to_date(F.to_utc_timestamp("ts", F.current_timezone()))
+    return (listens.groupBy(*listens.columns).agg(F.count(F.lit(1)).alias("_n"))
+            .groupBy(day.alias("day")).agg(F.sum("_n").alias("plays"), F.sum(F.col("_n") - 1).alias("repeats")))
+
+
+def listening_sessions(listens: DataFrame, gap_minutes: int = SESSION_GAP_MINUTES) -> DataFrame:
+    """Each user's plays in sessions: a pause longer than ``gap_minutes`` starts a new one.
+
+    Plays are first merged into time slots as long as the gap.  Two plays in one slot always share
+    a session, so only slots are put in order, however often a user played.
+    """
+    gap = gap_minutes * 60_000_000
+    micros = F.unix_micros("ts")
+    song = F.when(non_empty("user_id") & non_empty("artist_name") & non_empty("track_name"),
+                  song_id("artist_name", "track_name"))
+    plays = (listens.where(F.col("ts").isNotNull())
+             .groupBy("user_id", (micros - F.pmod(micros, F.lit(gap))).alias("slot"), song.alias("song_id"))
+             .agg(F.min("ts").alias("first"), F.max("ts").alias("last"), F.count(F.lit(1)).alias("n")))
+    slots = plays.groupBy("user_id", "slot").agg(F.min("first").alias("first"), F.max("last").alias("last"))
+    in_order = Window.partitionBy("user_id").orderBy("slot")
+    before = F.lag("last").over(in_order)
+    starts = F.when(before.isNull() | (F.unix_micros("first") - F.unix_micros(before) > gap), F.col("first"))
+    sessions = (slots.withColumn("_start", starts)
+                .select(F.col("user_id").alias("_user"), F.col("slot").alias("_slot"),
+                        F.last("_start", ignorenulls=True).over(in_order).alias("started_at")))
+    same = F.col("user_id").eqNullSafe(F.col("_user")) & (F.col("slot") == F.col("_slot"))
+    return (plays.join(sessions, same).groupBy("user_id", "started_at")
+            .agg(F.max("last").alias("ended_at"), F.sum("n").alias("plays"),
+                 F.count_distinct("song_id").alias("songs")))
+
+
 def _outcomes(df: DataFrame, source: str, outcome) -> DataFrame:
     return df.groupBy(outcome.alias("outcome")).agg(F.count(F.lit(1)).alias("rows")).select(
         F.lit(source).alias("source"), "outcome", "rows")
