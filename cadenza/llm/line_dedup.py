@@ -1,12 +1,14 @@
-"""Removal of lines that repeat an earlier line, exactly or with one word changed.
+"""Removal of lines and sentences that repeat an earlier one, exactly or with one word changed.
 
-Near-equal lines are found by their deletion neighbourhoods: two lines within one inserted,
+Lines are also cut into sentences, so a repeated passage goes whatever else its line holds.
+Near-equal passages are found by their deletion neighbourhoods: two within one inserted,
 deleted or replaced word become equal when at most one word is left out of each.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import re
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -16,8 +18,12 @@ from pyspark.sql import functions as F
 
 from cadenza.llm.tables import join_stored, stored, text_key
 
-# Lines with fewer words stay: one changed word makes another line of them.
+# Passages with fewer words stay: one changed word makes another passage of them.
 MIN_WORDS = 8
+# Sentences with so many words are cut into clauses, which have half as many at most.
+LONG_SENTENCE = 50
+_SENTENCE_END = re.compile(rb"[.!?][\"')\]]*\s+")
+_WORD = re.compile(rb"\s*\S+(?:\s+\Z|\s?)")
 _BASE = 0x9E3779B97F4A7C15
 _INVERSE = pow(_BASE, -1, 1 << 64)
 
@@ -26,12 +32,79 @@ def _signed(h: int) -> int:
     return h - (1 << 64) if h >> 63 else h
 
 
-def split_lines(raw: bytes | None, least: int) -> Iterator[tuple[int, list[bytes]]]:
-    """Number and lower-cased words of every line with at least ``least`` words."""
-    for i, line in enumerate(raw.split(b"\n") if raw else ()):
-        words = line.lower().split()
-        if len(words) >= least:
-            yield i, words
+def clauses(sentence: bytes) -> Iterator[bytes]:
+    """Parts of a long sentence that end at a comma, colon or semicolon, or are full."""
+    part = []
+    for word in _WORD.findall(sentence):
+        part.append(word)
+        if len(part) == LONG_SENTENCE // 2 or word.rstrip()[-1:] in (b",", b";", b":"):
+            yield b"".join(part)
+            part = []
+    if part:
+        yield b"".join(part)
+
+
+def sentences(line: bytes) -> list[bytes]:
+    """Sentences of a line, long ones as clauses, with the white space around them."""
+    ends = [m.end() for m in _SENTENCE_END.finditer(line)]
+    if not ends or ends[-1] < len(line):
+        ends.append(len(line))
+    out = []
+    for start, end in zip([0, *ends], ends):
+        part = line[start:end]
+        # So many words take at least twice as many bytes, less one.
+        if len(part) >= 2 * LONG_SENTENCE - 1 and len(part.split()) >= LONG_SENTENCE:
+            out.extend(clauses(part))
+        else:
+            out.append(part)
+    return out
+
+
+def passages(raw: bytes | None, least: int) -> Iterator[tuple[int, list[bytes], bool]]:
+    """Place, lower-cased words and whether near-equal ones count, for every passage of a text.
+
+    Passages are the lines with at least ``least`` words, and from each of their sentences on the
+    fewest whole sentences with so many words.  Only lines and single sentences are compared with
+    near-equal ones.  A place is the number of the first sentence in the text, times 2**32, plus
+    the number of sentences.
+    """
+    first = 0
+    for line in raw.lower().split(b"\n") if raw else ():
+        words = [s.split() for s in sentences(line)]
+        n, sizes = len(words), [len(w) for w in words]
+        if sum(sizes) >= least:
+            yield first << 32 | n, line.split(), True
+            end = size = 0
+            for i in range(n):
+                while size < least and end < n:
+                    size, end = size + sizes[end], end + 1
+                start = i
+                while size < least:  # The line's last words go with those before them.
+                    start -= 1
+                    size += sizes[start]
+                if end - start < n:
+                    yield (first + start) << 32 | end - start, [w for s in words[start:end] for w in s], end - start == 1
+                if start < i:
+                    break
+                size -= sizes[i]
+        first += n
+
+
+def without_passages(raw: bytes | None, places: Iterable[int] | None) -> tuple[bytes | None, int]:
+    """A text without the sentences at ``places``, and how many of its lines went as a whole."""
+    if raw is None or places is None:
+        return raw, 0
+    gone = {i for p in places for i in range(int(p) >> 32, (int(p) >> 32) + (int(p) & 0xFFFFFFFF))}
+    kept, first, lines = [], 0, raw.split(b"\n")
+    for line in lines:
+        parts = sentences(line)
+        left = [s for i, s in enumerate(parts, first) if i not in gone]
+        first += len(parts)
+        if len(left) == len(parts):
+            kept.append(line)
+        elif left:
+            kept.append(b"".join(left).rstrip() if first - 1 in gone else b"".join(left))
+    return b"\n".join(kept), len(lines) - len(kept)
 
 
 def line_hash(words: list[bytes]) -> int:
@@ -74,34 +147,41 @@ def within_one_word(a: str, b: str) -> bool:
 
 def _near_lines(documents: DataFrame, firsts: DataFrame, least: int) -> DataFrame:
     """``line``: hashes of distinct lines within one word of an earlier one."""
-    halves = stored(firsts.select("line", F.explode(F.array_distinct("halves")).alias("half")), "line-halves")
+    halves = stored(firsts.select("line", F.posexplode("halves").alias("side", "half")), "line-halves")
     shared = (halves.groupBy("half").agg(F.min("line").alias("_lo"), F.max("line").alias("_hi"))
               .where("_lo <> _hi").select("half"))
-    hopeful = join_stored(halves, stored(shared, "shared-halves"), "half", "inner", 32).select("line").distinct()
+    hopeful = join_stored(halves, stored(shared, "shared-halves"), "half", "inner", 32)
+    # With an equal first half the edit is in the second, and the other way round.
+    hopeful = hopeful.groupBy("line").agg(*[F.max(F.col("side") % 2 == side).alias(name)
+                                            for side, name in enumerate(("_first", "_second"))])
     wanted = (firsts.select("line", "first").join(hopeful, "line")
               .groupBy(F.col("first.id").alias("_id"), F.col("first.key").alias("_key"))
-              .agg(F.collect_set("first.no").alias("_nos")))
+              .agg(*[F.collect_set(F.when(F.col(c), F.col("first.no"))).alias(c) for c in ("_first", "_second")]))
     docs = documents.select(F.col("doc_id"), text_key().alias("key"), F.col("text").cast("binary").alias("raw"))
     same = F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("key") == F.col("_key"))
-    chosen = join_stored(docs, stored(wanted, "hopeful-lines"), same, "inner", 128).select("doc_id", "key", "raw", "_nos")
+    chosen = join_stored(docs, stored(wanted, "hopeful-lines"), same, "inner", 128).select(
+        "doc_id", "key", "raw", "_first", "_second")
 
     def emit(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             rows = []
-            for doc_id, key, raw, nos in zip(batch["doc_id"], batch["key"], batch["raw"], batch["_nos"]):
-                nos = set(nos)
-                for no, words in split_lines(raw, least):
-                    if no in nos:
+            for doc_id, key, raw, first, second in zip(*[batch[c] for c in ("doc_id", "key", "raw", "_first", "_second")]):
+                first, second = set(first), set(second)
+                for no, words, _ in passages(raw, least):
+                    if no in first or no in second:
                         whole, without = deletion_hashes(words)
+                        skip = 0 if no in second else (len(words) - 1) // 2
+                        upto = len(words) if no in first else len(words) // 2 + 1
                         rows.append((None if pd.isna(doc_id) else int(doc_id), key, no, line_hash(words),
-                                     (b" ".join(words)).decode(errors="replace"), whole, without))
-            yield pd.DataFrame(rows, columns=["id", "key", "no", "line", "words", "whole", "without"]
+                                     (b" ".join(words)).decode(errors="replace"), whole, skip, without[skip:upto]))
+            yield pd.DataFrame(rows, columns=["id", "key", "no", "line", "words", "whole", "skip", "without"]
                                ).astype({"id": "Int64", "words": object})
 
-    lines = stored(chosen.mapInPandas(emit, "id long, key long, no int, line long, words string, whole long, "
-                                            "without array<long>"), "neighbourhoods")
+    lines = stored(chosen.mapInPandas(emit, "id long, key long, no long, line long, words string, whole long, "
+                                            "skip int, without array<long>"), "neighbourhoods")
     order = F.struct(F.struct("id", "key", "no").alias("first"), "line")
-    cut = lines.select(order.alias("o"), F.posexplode("without").alias("at", "v"))
+    cut = (lines.select(order.alias("o"), "skip", F.posexplode("without").alias("at", "v"))
+           .select("o", (F.col("skip") + F.col("at")).alias("at"), "v"))
     whole = lines.select(order.alias("o"), F.col("whole").alias("v"))
 
     def earlier(rows: DataFrame, others: DataFrame, on: list[str]) -> DataFrame:
@@ -120,24 +200,24 @@ def _near_lines(documents: DataFrame, firsts: DataFrame, least: int) -> DataFram
 
 
 def repeated_lines(documents: DataFrame, least: int = MIN_WORDS) -> DataFrame:
-    """``id, key, dropped``: numbers of each document's lines that repeat an earlier line.
+    """``id, key, dropped``: places of each document's passages that repeat an earlier one.
 
-    Lines are compared by their words, A-Z lower-cased.  Earlier means a smaller document id
-    (missing ids first), then text key, then line number.
+    Passages are compared by their words, A-Z lower-cased.  Earlier means a smaller document id
+    (missing ids first), then text key, then place.
     """
     def emit(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            rows = [(None if pd.isna(doc_id) else int(doc_id), key, no, line_hash(words), half_hashes(words))
+            rows = [(None if pd.isna(doc_id) else int(doc_id), key, no, line_hash(words),
+                     half_hashes(words) if near else [])
                     for doc_id, key, raw in zip(batch["doc_id"], batch["key"], batch["raw"])
-                    for no, words in split_lines(raw, least)]
+                    for no, words, near in passages(raw, least)]
             yield pd.DataFrame(rows, columns=["id", "key", "no", "line", "halves"]).astype({"id": "Int64"})
 
     docs = documents.select("doc_id", text_key().alias("key"), F.col("text").cast("binary").alias("raw"))
-    lines = stored(docs.mapInPandas(emit, "id long, key long, no int, line long, halves array<long>"), "lines")
+    lines = stored(docs.mapInPandas(emit, "id long, key long, no long, line long, halves array<long>"), "lines")
     place = F.struct("id", "key", "no")
-    firsts = stored(lines.groupBy("line").agg(F.min(F.struct(place.alias("first"), "halves")).alias("m"),
-                                              F.max(place).alias("last"))
-                    .select("line", "m.first", "m.halves", "last"), "first-lines")
+    firsts = stored(lines.groupBy("line").agg(F.min(place).alias("first"), F.max("halves").alias("halves"),
+                                              F.max(place).alias("last")), "first-lines")
     near = stored(_near_lines(documents, firsts, least), "near-lines").withColumn("near", F.lit(True))
     losers = (firsts.join(near, "line", "left").where(F.col("near") | (F.col("first") < F.col("last")))
               .select("line", "first", F.coalesce("near", F.lit(False)).alias("near")))
@@ -147,18 +227,26 @@ def repeated_lines(documents: DataFrame, least: int = MIN_WORDS) -> DataFrame:
 
 
 def dedup_lines(documents: DataFrame, least: int = MIN_WORDS) -> DataFrame:
-    """``documents`` with the lines dropped that repeat an earlier one, and ``dropped_lines``.
+    """``documents`` without the lines and sentences that repeat an earlier one, and ``dropped_lines``.
 
-    All columns stay as they are but for ``text`` and a column already named ``dropped_lines``.
-    Every document stays, with an empty text if all its lines went; a missing text stays missing.
-    Rows equal in id and text are one document and keep the same lines.
+    All columns stay as they are but for ``text`` and a column already named ``dropped_lines``,
+    which counts the lines of which nothing is left.  Every document stays, with an empty text if
+    all its lines went; a missing text stays missing.  Rows equal in id and text are one document
+    and keep the same lines.
     """
     found = stored(repeated_lines(documents, least), "dropped-lines")
     own = documents.drop("dropped_lines")
     packed = own.select(F.struct("*").alias("_row"), text_key().alias("_key"))
     same = F.col("_row.doc_id").eqNullSafe(F.col("id")) & (F.col("_key") == F.col("key"))
     joined = join_stored(packed, found, same, "left", 96)
-    kept = F.array_join(F.filter(F.split("_row.text", "\n", -1), lambda line, i: ~F.array_contains("dropped", i)), "\n")
-    text = F.when(F.col("dropped").isNull(), F.col("_row.text")).otherwise(kept)
+
+    @F.pandas_udf("text binary, lines long")
+    def cut(texts: pd.Series, dropped: pd.Series) -> pd.DataFrame:
+        return pd.DataFrame([without_passages(t, d) for t, d in zip(texts, dropped)], columns=["text", "lines"])
+
+    # Only texts that lose something are sent to Python.
+    changed = F.when(F.col("dropped").isNotNull(), F.col("_row.text").cast("binary"))
+    joined = joined.select("_row", "dropped", cut(changed, "dropped").alias("_cut"))
+    text = F.when(F.col("dropped").isNull(), F.col("_row.text")).otherwise(F.col("_cut.text").cast("string"))
     return joined.select(*[text.alias(c) if c == "text" else F.col("_row")[c].alias(c) for c in own.columns],
-                         F.coalesce(F.size("dropped"), F.lit(0)).cast("long").alias("dropped_lines"))
+                         F.col("_cut.lines").alias("dropped_lines"))

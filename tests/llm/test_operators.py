@@ -82,6 +82,23 @@ def test_lines_within_one_word_of_an_earlier_line_go(spark):
     assert kept[1]["text"] == "short 1"
 
 
+def test_repeated_passages_go_whatever_else_their_line_holds(spark):
+    passage = "It was a b c d e f g h. So it was. Then i j k l m n o p q came."
+    clause = "and r s t u v w x y z followed it, "
+    long = " ".join(f"v{i}" for i in range(50))
+    texts = [f"{passage} {long}, {clause}the end.", f"New words here. {passage.replace(' d ', ' D2 ')} More new words.",
+             f"{long.replace('v', 'u')}, {clause}no end.", "ha. " * 20 + "\nnew"]
+    kept = line_dedup.dedup_lines(documents(spark, texts)).orderBy("doc_id").collect()
+    assert [r["text"] for r in kept] == [texts[0], "New words here. More new words.", texts[2].replace(clause, ""),
+                                         "ha. \nnew".replace(" \n", "\n")]
+    assert [r["dropped_lines"] for r in kept] == [0, 0, 0, 0]
+
+
+def test_sentences_join_to_their_line():
+    for line in (b"", b"  ", b"One. Two!  (Three.) four", b" " + b"a  b, " * 60 + b" ", b"to " * 130):
+        assert b"".join(line_dedup.sentences(line)) == line
+
+
 def test_deletion_hashes_agree_for_every_single_edit():
     words = [b"a", b"b", b"a", b"c", b"d", b"e", b"f", b"g"]
     whole, without = line_dedup.deletion_hashes(words)
