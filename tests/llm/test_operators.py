@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from cadenza.llm import (decontamination, html_text, licenses, line_dedup, mixing, quality_ratio, rule_ensemble,
                          simhash, toxicity, url_filter)
 
@@ -94,6 +95,15 @@ def test_repeated_passages_go_whatever_else_their_line_holds(spark):
     assert [r["dropped_lines"] for r in kept] == [0, 0, 0, 0]
 
 
+def test_copies_leave_line_dedup_as_one_document(spark):
+    body = "\n".join(" ".join(f"w{i}x{j}" for j in range(12)) for i in range(5))
+    short = "\n".join(f"short line {i}" for i in range(20))
+    verse = "\n".join(f"other line {i}" for i in range(20))
+    texts = [f"Title.\n{body}\n{short}", f"Title.\n{body}\n{short}", f"Title.\n{body.replace('w2x3', 'new')}", f"{verse}\n{body}"]
+    left = corpus_pipeline.line_deduplication(spark, documents(spark, texts), "").orderBy("doc_id").collect()
+    assert [(r["doc_id"], r["text"]) for r in left] == [(0, texts[0]), (3, verse)]
+
+
 def test_sentences_join_to_their_line():
     for line in (b"", b"  ", b"One. Two!  (Three.) four", b" " + b"a  b, " * 60 + b" ", b"to " * 130):
         assert b"".join(line_dedup.sentences(line)) == line
