@@ -22,6 +22,8 @@ CONTAINERS = frozenset("body main article section div td table ul ol dl nav head
                        "dialog figure blockquote".split())
 INLINE = frozenset("a abbr b bdi bdo cite code em font i kbd mark q s samp small span strong sub sup "
                    "time tt u var wbr".split())
+# Their classes do not tell them apart: articles side by side are all main text.
+WHOLE_TAGS = frozenset("main article".split())
 CLUTTER_TAGS = frozenset("nav header footer aside form menu dialog".split())
 CLUTTER_NAMES = frozenset("ad ads advert adverts advertisement banner breadcrumb breadcrumbs comment comments "
                           "consent cookie cookies disqus footer header masthead menu modal nav navbar navigation "
@@ -29,15 +31,26 @@ CLUTTER_NAMES = frozenset("ad ads advert adverts advertisement banner breadcrumb
                           "subscribe widget".split())
 
 
-def blocks(page: str) -> tuple[dict[str, float], list[tuple[tuple[str, ...], bool, str]]]:
-    """Scores of a page's containers, and its text pieces in order.
+def widened(path: str, inside: dict[str, int]) -> str:
+    """The container around ``path`` that holds the whole main text.
+
+    That is the outermost main or article, or else the outermost container with further text.
+    """
+    names = path.split("/")
+    around = ["/".join(names[:i]) for i in range(1, len(names) + 1)]
+    marked = [p for p, name in zip(around, names) if name in WHOLE_TAGS]
+    return next(iter(marked + [p for p, q in zip(around, around[1:]) if inside[p] > inside[q]]), path)
+
+
+def blocks(page: str) -> tuple[str | None, list[tuple[tuple[str, ...], bool, str]]]:
+    """Path of a page's main text, None if it has no text, and the page's text pieces in order.
 
     A piece has the generalised tag-class paths of the containers around it, outermost first,
     whether it is clutter, and its text.  A container scores the length of its own text outside
-    links; the next one out gets half of that.
+    links; the next one out gets half of that.  The best one is then widened to all of the main text.
     """
     stack: list[tuple[str, str, bool]] = []
-    pieces, scores, links, at = [], defaultdict(float), 0, 0
+    pieces, scores, inside, links, at = [], defaultdict(float), defaultdict(int), 0, 0
 
     def add(text: str) -> None:
         clutter = any(s[2] for s in stack)
@@ -46,6 +59,8 @@ def blocks(page: str) -> tuple[dict[str, float], list[tuple[tuple[str, ...], boo
             for depth, part in ((1, 1.0), (2, 0.5)):
                 if len(stack) >= depth:
                     scores[stack[-depth][1]] += size * part
+            for s in stack:
+                inside[s[1]] += size
 
     for m in _MARKUP.finditer(page):
         if m.start() > at:
@@ -65,18 +80,18 @@ def blocks(page: str) -> tuple[dict[str, float], list[tuple[tuple[str, ...], boo
             else:
                 names = " ".join(a or b or c for a, b, c in _NAMES.findall(m[4])).lower()
                 parts = re.findall(r"[a-z]+", names)
-                name = tag + "".join(f".{p}" for p in parts)
+                name = tag if tag in WHOLE_TAGS else tag + "".join(f".{p}" for p in parts)
                 path = f"{stack[-1][1]}/{name}" if stack else name
                 stack.append((tag, path, tag in CLUTTER_TAGS or not CLUTTER_NAMES.isdisjoint(parts)))
     if at < len(page):
         add(page[at:])
-    return scores, pieces
+    best = max(scores, key=lambda p: (scores[p], p), default=None)
+    return best and widened(best, inside), pieces
 
 
 def best_path(page: str | None) -> str | None:
-    """Path of the container that scores highest; None for a page without text."""
-    scores = blocks(page or "")[0]
-    return max(scores, key=lambda p: (scores[p], p), default=None)
+    """Path of the container with the main text; None for a page without text."""
+    return blocks(page or "")[0]
 
 
 def text_at(page: str | None, path: str | None) -> str:
@@ -84,8 +99,7 @@ def text_at(page: str | None, path: str | None) -> str:
 
     A page that has no text there gives that of its own best container, or all its text.
     """
-    scores, pieces = blocks(page or "")
-    own = max(scores, key=lambda p: (scores[p], p), default=None)
+    own, pieces = blocks(page or "")
     for wanted in (path, own, None):
         text = "".join(t for around, clutter, t in pieces
                        if not clutter and (not around and t == " " or wanted is None or wanted in around))

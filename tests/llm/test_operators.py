@@ -128,6 +128,16 @@ def test_main_text_leaves_clutter_out(spark):
     assert got == {1: "Main & bold text, long enough. More of it.", 2: "", 3: ""}
 
 
+def test_main_text_keeps_what_stands_beside_its_largest_part():
+    body = "The long text of the article goes on and on. " * 5
+    pages = {f"<body><article><h1>Title</h1><p>Lead.</p><div class=body>{body}</div></article><div>Legal.</div>": f"Title Lead. {body}",
+             f"<body><article><section class=a>First part.</section><section class=b>{body}</section></article>": f"First part. {body}",
+             f"<body><article class=a>One.</article><article class=b>{body}</article>": f"One. {body}",
+             f"<body><div><div><h1>Title</h1><div class=body>{body}</div></div></div><nav>menu</nav>": f"Title {body}"}
+    for page, text in pages.items():
+        assert html_text.text_at(page, html_text.best_path(page)) == text.strip()
+
+
 @pytest.mark.parametrize("block", [5, 2048])
 def test_links_connect_what_brute_force_connects(spark, monkeypatch, block):
     monkeypatch.setattr(simhash, "BLOCK", block)
