@@ -44,8 +44,8 @@ def find_contamination(documents: DataFrame, items: DataFrame, window: int = WIN
     windows = stored(benchmark_windows(items, window), "windows")
     # Shingles of short items are as short as the item.
     sizes = [r[0] for r in windows.select(F.least(F.size("words"), F.lit(SHINGLE_WORDS))).distinct().collect()]
-    found = docs.select("_id", "_key", _words(F.lower("text")).alias("_w"))
-    plain = windows.select("*", F.transform("words", F.lower).alias("_w"))
+    found = docs.select("_id", "_key", _words(ascii_lower(F.col("text"))).alias("_w"))
+    plain = windows.select("*", F.col("words").alias("_w"))
 
     def runs(rows: DataFrame, keep: list[str], size: int) -> DataFrame:
         return rows.select(*keep, F.size("_w").alias("_n"), F.posexplode(_shingles("_w", size)).alias("_at", "_run")

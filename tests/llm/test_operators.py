@@ -169,6 +169,13 @@ def test_benchmark_windows_are_found_word_for_word(spark):
     assert [(r["n_hit"], r["item_ids"]) for r in got] == [(11, ["7"]), (0, []), (2, ["8"]), (0, [])]
 
 
+def test_greek_initials_do_not_hide_a_benchmark_passage(spark):
+    item = "Ο Γ.Σ. Παππας εγραψε ενα βιβλιο για την Αθηνα το 1950"
+    items = spark.createDataFrame([(7, item)], "item_id long, text string")
+    got = decontamination.find_contamination(documents(spark, [f"x {item} y"]), items).collect()
+    assert [(r["n_hit"], r["item_ids"]) for r in got] == [(12, ["7"])]
+
+
 def test_classifiers_learn_a_simple_signal():
     rng = np.random.default_rng(0)
     # Invented texts: one made-up word marks the toxic ones.
