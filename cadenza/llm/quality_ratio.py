@@ -10,13 +10,11 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cadenza.llm.labelled import labelled_sample
+from cadenza.llm.tables import join_stored, stored
 from cadenza.llm.words import spaced_words
 
 BUCKETS = 1 << 16
 GRAM = 4
-# Labelled good documents that stand for the trusted text, at most.
-TRUSTED_DOCUMENTS = 20_000
 # A document is dropped if its mean log ratio for each gram is below this.
 THRESHOLD = -0.35
 SYMBOLS = b"#*$%&|<>"
@@ -104,5 +102,6 @@ def judge_quality(documents: DataFrame, trusted: DataFrame, threshold: float = T
 
 
 def trusted_documents(documents: DataFrame, labels: DataFrame) -> DataFrame:
-    """A bounded sample of documents labelled as good."""
-    return labelled_sample(documents, labels, "quality", TRUSTED_DOCUMENTS, F.col("quality") == 1)
+    """All documents labelled as good."""
+    good = labels.where((F.col("quality") == 1) & F.col("doc_id").isNotNull()).select("doc_id").distinct()
+    return join_stored(documents, stored(good, "good-documents"), "doc_id", "left_semi", 16)

@@ -176,6 +176,12 @@ def test_greek_initials_do_not_hide_a_benchmark_passage(spark):
     assert [(r["n_hit"], r["item_ids"]) for r in got] == [(12, ["7"])]
 
 
+def test_all_good_documents_are_trusted(spark):
+    docs = spark.range(20_100).select(F.col("id").alias("doc_id"), F.lit("a b").alias("text"))
+    labels = docs.select("doc_id", F.when(F.col("doc_id") < 20_050, 1).otherwise(0).alias("quality"))
+    assert quality_ratio.trusted_documents(docs, labels.unionByName(labels)).count() == 20_050
+
+
 def test_classifiers_learn_a_simple_signal():
     rng = np.random.default_rng(0)
     # Invented texts: one made-up word marks the toxic ones.
