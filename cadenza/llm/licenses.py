@@ -15,13 +15,20 @@ from cadenza.llm.words import plain_words
 # Short licence phrases and the label each one proves.
 PHRASES = {"gnu general public license": "gpl", "apache license": "apache", "cc by": "cc-by",
            "mit license": "mit"}
-# Openings of licence texts, with their labels.
+# Further names and openings of licence texts, with their labels.
 NOTICES = {
     "licensed under cc by nc": "cc-by-nc",
     "permission is hereby granted free of charge to any person obtaining a copy of this software": "mit",
     "redistribution and use in source and binary forms with or without modification are permitted": "bsd",
     "permission to use copy modify and or distribute this software for any purpose": "isc",
     "subject to the terms of the mozilla public license": "mpl",
+    "gnu lesser general public license": "lgpl",
+    "gnu library general public license": "lgpl",
+    "gnu affero general public license": "agpl",
+    "cc0": "cc0",
+    "creative commons zero": "cc0",
+    "unlicense": "unlicense",
+    "this is free and unencumbered software released into the public domain": "unlicense",
 }
 PLACES = "array<struct<phrase:int,start:long>>"
 

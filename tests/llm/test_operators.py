@@ -75,6 +75,13 @@ def test_licence_phrases_are_found_where_they_stand(spark):
     assert [m["start"] for m in first["matches"]] == [2, 5] and not second["matches"]
 
 
+def test_common_licences_have_labels(spark):
+    names = {"GNU Lesser General Public License": "lgpl", "GNU Affero General Public License": "agpl",
+             "CC0 1.0 Universal": "cc0", "released under the Unlicense": "unlicense"}
+    rows = licenses.scan_licenses(documents(spark, list(names))).orderBy("doc_id").collect()
+    assert [[m["label"] for m in r["matches"]] for r in rows] == [[label] for label in names.values()]
+
+
 def test_lines_within_one_word_of_an_earlier_line_go(spark):
     line = "a b c d e f g h i j"
     others = [line, line.upper(), "a b c d X f g h i j", "a b c d e f g h i", "a b c d e f g h i j k", "a b X d e f X h i j"]
