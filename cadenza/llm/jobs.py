@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cadenza.llm import (decontamination, html_text, licenses, line_dedup, mixing, quality_ratio, rule_ensemble,
-                         simhash, toxicity, url_filter)
+from cadenza.llm import (collocations, decontamination, fill_in_middle, html_text, licenses, line_dedup, mixing,
+                         quality_ratio, rule_ensemble, simhash, toxicity, url_filter, vector_search)
 from cadenza.llm.labelled import fold
 from cadenza.llm.tables import read
 
@@ -92,3 +92,23 @@ def score_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     return rule_ensemble.score_quality(documents, offset, rules).select(
         "doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), "score",
         (F.col("score") >= PREDICT_FROM).cast("int").alias("predicted"))
+
+
+def cut_middles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document rewritten for filling in the middle, as digests of the result and of the text restored from it."""
+    made = fill_in_middle.fill_in_middle(read(spark, data_dir, "documents"))
+    digests = {"output_sha256": F.col("output"), "restored_sha256": fill_in_middle.restore(F.col("output"), F.col("form"))}
+    return made.select("doc_id", "n", "form", "prefix_chars", "middle_chars",
+                       *[F.sha2(text.cast("binary"), 256).alias(name) for name, text in digests.items()])
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The twenty largest inner products of every twentieth embedding with all others."""
+    rows = read(spark, data_dir, "embeddings").where(F.col("vec_id").isNotNull() & vector_search.usable("embedding"))
+    file, grid = vector_search.vector_file(rows.select("vec_id", vector_search.scaled("embedding").alias("vector")))
+    return vector_search.search(file.where("vec_id % 20 = 0"), file, grid, 20)
+
+
+def mine_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The strongest collocations of every language."""
+    return collocations.collocations(read(spark, data_dir, "documents"))
