@@ -14,6 +14,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -27,7 +28,7 @@ PER_LANGUAGE = 2000
 COVERED = 80
 SCORE_UNIT = 2_000_000
 # Counters that one hash partition keeps at most, on average.
-COUNTERS = 1 << 19
+COUNTERS = 1 << 17
 # Words handled at a time.
 CHUNK_WORDS = 1 << 19
 # Largest size of the bit filter for phrases worth counting.
@@ -99,7 +100,7 @@ class Summary:
 
     def merge(self) -> None:
         keys = np.concatenate([self.keys, *[k for k, _ in self.waiting]])
-        counts = np.concatenate([self.counts, *[c for _, c in self.waiting]])
+        counts = np.concatenate([self.counts, *[c for _, c in self.waiting]]).astype(np.int64)
         self.waiting, self.size = [], 0
         order = np.argsort(keys)
         keys, counts = keys[order], counts[order]
@@ -130,33 +131,34 @@ def frequent_hashes(texts: DataFrame, parts: int, least: int) -> DataFrame:
                                 for i, (a, b) in enumerate(zip(ends, ends[1:])) if a < b], columns=columns)
         yield pd.DataFrame([(i, 0, int(m), b"", b"") for i, m in enumerate(mass) if m], columns=columns)
 
-    def merged(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def merged(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         part, mass, summary = None, 0, None
 
-        def survivors() -> pd.DataFrame:
+        def survivors() -> pa.RecordBatch:
             summary.merge()
             keys = summary.keys[summary.counts + summary.error >= least]
-            return pd.DataFrame([(part, keys.tobytes())], columns=["part", "keys"])
+            return pa.RecordBatch.from_arrays([pa.array([part]), pa.array([keys.tobytes()])], names=["part", "keys"])
 
         for batch in batches:
-            for row in batch.itertuples(index=False):
-                if row.part != part:
+            rows = zip(*[batch[c].to_pylist() for c in ("part", "kind", "mass")], batch["keys"], batch["counts"])
+            for own, kind, more, keys, counts in rows:
+                if own != part:
                     if summary:
                         yield survivors()
-                    part, mass, summary = row.part, 0, None
-                if row.kind == 0:
-                    mass += row.mass
+                    part, mass, summary = own, 0, None
+                if kind == 0:
+                    mass += more
                     continue
                 # All masses of a partition come before its counters.
                 summary = summary or Summary(mass // least + 1)
-                summary.add(np.frombuffer(row.keys, np.uint32), np.frombuffer(row.counts, np.uint32).astype(np.int64))
+                summary.add(*(np.frombuffer(c.as_buffer(), np.uint32) for c in (keys, counts)))
         if summary:
             yield survivors()
 
     columns = ["part", "kind", "mass", "keys", "counts"]
     local = texts.mapInPandas(summarise, "part long, kind int, mass long, keys binary, counts binary")
     return (local.repartition(parts, "part").sortWithinPartitions("part", "kind")
-            .mapInPandas(merged, "part long, keys binary"))
+            .mapInArrow(merged, "part long, keys binary"))
 
 
 def bit_filter(found: DataFrame, bits: int) -> np.ndarray:
