@@ -1,252 +1,281 @@
-"""Removal of lines and sentences that repeat an earlier one, exactly or with one word changed.
+"""Removal of lines and passages that repeat an earlier one, exactly or but for one character.
 
-Lines are also cut into sentences, so a repeated passage goes whatever else its line holds.
-Near-equal passages are found by their deletion neighbourhoods: two within one inserted,
-deleted or replaced word become equal when at most one word is left out of each.
+Texts are cut into pieces at line ends and after punctuation.  A piece repeats another if their
+letters agree, or if both are long and one inserted, deleted or replaced character turns one into
+the other.  Such pairs are found by their deletion neighbourhoods: they become equal when at most
+one character is left out of each.  White space and the case of A-Z do not count.
 """
 
 from __future__ import annotations
 
-import re
-from collections.abc import Iterable, Iterator
+import math
+from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
-import xxhash
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cadenza.llm.keys import KeyFilter, mixed, packed, passing, shared_keys, split_by
 from cadenza.llm.tables import join_stored, stored, text_key
 
-# Passages with fewer words stay: one changed word makes another passage of them.
-MIN_WORDS = 8
-# Sentences with so many words are cut into clauses, which have half as many at most.
-LONG_SENTENCE = 50
-_SENTENCE_END = re.compile(rb"[.!?][\"')\]]*\s+")
-_WORD = re.compile(rb"\s*\S+(?:\s+\Z|\s?)")
+# Within a line, repeated text goes from so many words on; a line that is repeated whole always goes.
+RUN_WORDS = 8
+# One differing character is allowed in pieces of so many letters; digits always count.
+LETTERS_PER_EDIT = 40
+# Repeats of a piece within a chunk, its first place there, and its variants: with one letter left
+# out and the letter's place, with one left out, and whole.
+LATER, FIRST, PLACED, WITHOUT, WHOLE = range(5)
+# Code points in a chunk, and in all the texts whose keys one task compares.
+CHUNK, PART_CHARS = 1 << 21, 1 << 25
 _BASE = 0x9E3779B97F4A7C15
-_INVERSE = pow(_BASE, -1, 1 << 64)
+_SPACE, _MARK, _CLOSER = (np.array([chr(i) in chars for i in range(129)])
+                          for chars in ("\t\n\x0b\x0c\r ", ".!?,;:", "\"')]"))
 
 
-def _signed(h: int) -> int:
-    return h - (1 << 64) if h >> 63 else h
-
-
-def clauses(sentence: bytes) -> Iterator[bytes]:
-    """Parts of a long sentence that end at a comma, colon or semicolon, or are full."""
-    part = []
-    for word in _WORD.findall(sentence):
-        part.append(word)
-        if len(part) == LONG_SENTENCE // 2 or word.rstrip()[-1:] in (b",", b";", b":"):
-            yield b"".join(part)
-            part = []
-    if part:
-        yield b"".join(part)
-
-
-def sentences(line: bytes) -> list[bytes]:
-    """Sentences of a line, long ones as clauses, with the white space around them."""
-    ends = [m.end() for m in _SENTENCE_END.finditer(line)]
-    if not ends or ends[-1] < len(line):
-        ends.append(len(line))
+@lru_cache(maxsize=2)
+def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
     out = []
-    for start, end in zip([0, *ends], ends):
-        part = line[start:end]
-        # So many words take at least twice as many bytes, less one.
-        if len(part) >= 2 * LONG_SENTENCE - 1 and len(part.split()) >= LONG_SENTENCE:
-            out.extend(clauses(part))
-        else:
-            out.append(part)
-    return out
-
-
-def passages(raw: bytes | None, least: int) -> Iterator[tuple[int, list[bytes], bool]]:
-    """Place, lower-cased words and whether near-equal ones count, for every passage of a text.
-
-    Passages are the lines with at least ``least`` words, and from each of their sentences on the
-    fewest whole sentences with so many words.  Only lines and single sentences are compared with
-    near-equal ones.  A place is the number of the first sentence in the text, times 2**32, plus
-    the number of sentences.
+    for base in (_BASE, pow(_BASE, -1, 1 << 64)):
+        row = np.full(size, base, np.uint64)
+        row[0] = 1
+        out.append(np.cumprod(row, dtype=np.uint64))
+    return out[0], out[1]
+
+
+class Pieces:
+    """The pieces of some texts in order: place, words and hash of each, and of its variants."""
+
+    def __init__(self, texts: list[str]):
+        points = np.frombuffer("\n".join(texts).encode("utf-32-le", "surrogatepass"), np.uint32)
+        kind = np.minimum(points, 128)
+        at = np.flatnonzero(~_SPACE[kind])
+        self.letters = points[at] + np.uint32(32) * (points[at] - np.uint32(65) < 26)
+        ended = _MARK[kind]
+        ended[1:] |= _CLOSER[kind[1:]] & ended[:-1]
+        new_word = np.diff(at, prepend=-2) > 1
+        line = np.cumsum(points == 10, dtype=np.int64)[at]
+        start = np.flatnonzero(new_word & np.append(True, ended[at[:-1]]) | (np.diff(line, prepend=-1) > 0)) if len(at) else at
+        self.start, self.end = start, np.append(start[1:], len(at))[:len(start)]
+        self.first_char, self.line = at[start], line[start]
+        words = np.append(0, np.cumsum(new_word))
+        self.words = words[self.end] - words[self.start]
+        begins = np.cumsum([0, *[len(t) + 1 for t in texts]])
+        self.text = np.searchsorted(begins, self.first_char, "right") - 1
+        self.number = np.arange(len(start)) - np.searchsorted(self.text, self.text)
+        size = 1 << max(20, len(at).bit_length())
+        powers, self._inverse = _powers(size)
+        terms = mixed(self.letters.astype(np.uint64), 1) * powers[:len(at)]
+        self._upto = np.concatenate([np.zeros(1, np.uint64), np.cumsum(terms, dtype=np.uint64)])
+        self.hash = self.between(self.start, self.end)
+
+    def between(self, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+        """Hashes of the letters from ``a`` up to ``b``."""
+        return mixed((self._upto[b] - self._upto[a]) * self._inverse[a], 2)
+
+    def halves(self, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Piece, side and key of the halves of pieces.
+
+        One edit leaves the first or the last letters as they are.  Their number changes with the
+        length only in steps, where a piece also has keys of the shorter length.
+        """
+        out = []
+        for less in (0, 1):
+            n = self.end[rows] - self.start[rows] - less
+            own = rows if not less else rows[n % 16 == 15]
+            half = 8 * ((self.end[own] - self.start[own] - less) // 16)
+            for side, a in enumerate((self.start[own], self.end[own] - half)):
+                out.append((own, np.full(len(own), side), mixed(self.between(a, a + half) + half.astype(np.uint64), 3 + side)))
+        return tuple(np.concatenate(c) for c in zip(*out))
+
+    def variants(self, rows: np.ndarray, sides: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Piece, kind and key for every letter left out on the other side of a shared half, digits excepted.
+
+        The key with the letter's place meets pieces with another letter there; the one without
+        meets the whole piece that lacks the letter.
+        """
+        half = 8 * ((self.end[rows] - self.start[rows] - 1) // 16)
+        low, high = np.where(sides == 0, self.start[rows] + half, self.start[rows]), np.where(sides == 0, self.end[rows], self.end[rows] - half)
+        own = np.repeat(rows, high - low)
+        at = np.arange(len(own)) - np.repeat(np.cumsum(high - low) - (high - low), high - low) + np.repeat(low, high - low)
+        kept = self.letters[at] - np.uint32(48) >= 10
+        own, at = own[kept], at[kept]
+        a, b = self.start[own], self.end[own]
+        rest = (self._upto[b] - self._upto[at + 1]) * self._inverse[1]
+        without = mixed((self._upto[at] - self._upto[a] + rest) * self._inverse[a], 2)
+        keys = [mixed(without + (at - a).astype(np.uint64) * np.uint64(_BASE), 5), mixed(without, 6), mixed(self.hash[rows], 6)]
+        return (np.concatenate([own, own, rows]), np.repeat((PLACED, WITHOUT, WHOLE), [len(k) for k in keys]),
+                np.concatenate(keys))
+
+
+def chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[list[tuple], Pieces, np.ndarray]]:
+    """Documents ordered by id and key, their pieces, and which piece is the first of its kind in the chunk."""
+    def made() -> tuple[list[tuple], Pieces, np.ndarray]:
+        docs = sorted(waiting, key=lambda d: (d[0] is not None, d[0] or 0, d[1]))
+        pieces = Pieces([waiting[d] for d in docs])
+        return docs, pieces, np.sort(np.unique(pieces.hash, return_index=True)[1])
+
+    waiting, size = {}, 0
+    for batch in batches:
+        for doc_id, key, text in zip(batch["doc_id"].to_pylist(), batch["key"].to_pylist(), batch["text"]):
+            if text.is_valid:
+                waiting[doc_id, key] = text = text.as_py()
+                size += len(text)
+            if size >= CHUNK:
+                yield made()
+                waiting, size = {}, 0
+    if waiting:
+        yield made()
+
+
+def owned(parts: int, keys: np.ndarray, owners: np.ndarray) -> pa.RecordBatch:
+    return packed(list(split_by(keys % np.uint64(parts), parts, keys, owners)), "part", "keys", "owners")
+
+
+def long_firsts(pieces: Pieces, firsts: np.ndarray) -> np.ndarray:
+    return firsts[pieces.end[firsts] - pieces.start[firsts] >= LETTERS_PER_EDIT]
+
+
+def near_keys(pieces: Pieces, firsts: np.ndarray, shared: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Pieces that share a half with another text, and the variants in their neighbourhoods."""
+    rows, sides, keys = pieces.halves(long_firsts(pieces, firsts))
+    hopeful = passing(shared, keys)
+    pairs = np.unique(rows[hopeful] * 2 + sides[hopeful])
+    return pieces.variants(pairs // 2, pairs % 2)
+
+
+def settled(links: DataFrame) -> DataFrame:
+    """``piece``: those of ``key, piece, first`` that are close to an earlier one that stays.
+
+    Pieces with the same key are all close to each other, so the earliest that is left speaks for
+    the rest.  Each round settles those that are earliest everywhere and those next to them.
     """
-    first = 0
-    for line in raw.lower().split(b"\n") if raw else ():
-        words = [s.split() for s in sentences(line)]
-        n, sizes = len(words), [len(w) for w in words]
-        if sum(sizes) >= least:
-            yield first << 32 | n, line.split(), True
-            end = size = 0
-            for i in range(n):
-                while size < least and end < n:
-                    size, end = size + sizes[end], end + 1
-                start = i
-                while size < least:  # The line's last words go with those before them.
-                    start -= 1
-                    size += sizes[start]
-                if end - start < n:
-                    yield (first + start) << 32 | end - start, [w for s in words[start:end] for w in s], end - start == 1
-                if start < i:
-                    break
-                size -= sizes[i]
-        first += n
-
-
-def without_passages(raw: bytes | None, places: Iterable[int] | None) -> tuple[bytes | None, int]:
-    """A text without the sentences at ``places``, and how many of its lines went as a whole."""
-    if raw is None or places is None:
-        return raw, 0
-    gone = {i for p in places for i in range(int(p) >> 32, (int(p) >> 32) + (int(p) & 0xFFFFFFFF))}
-    kept, first, lines = [], 0, raw.split(b"\n")
-    for line in lines:
-        parts = sentences(line)
-        left = [s for i, s in enumerate(parts, first) if i not in gone]
-        first += len(parts)
-        if len(left) == len(parts):
-            kept.append(line)
-        elif left:
-            kept.append(b"".join(left).rstrip() if first - 1 in gone else b"".join(left))
-    return b"\n".join(kept), len(lines) - len(kept)
-
-
-def line_hash(words: list[bytes]) -> int:
-    return _signed(xxhash.xxh64_intdigest(b" ".join(words), 0))
-
-
-def half_hashes(words: list[bytes]) -> list[int]:
-    """Keys of which two lines within one word of each other share at least one.
-
-    A single edit leaves the first or the second half of the shorter line as it is.
-    """
-    out = []
-    for short in (len(words) - 1, len(words)):
-        first = short // 2
-        for side, part in enumerate((words[:first], words[len(words) - short + first:])):
-            out.append(_signed(xxhash.xxh64_intdigest(b" ".join(part), 2 * short + side)))
-    return out
-
-
-def deletion_hashes(words: list[bytes]) -> tuple[int, np.ndarray]:
-    """Hash of the whole line, and of the line without each of its words in turn."""
-    with np.errstate(over="ignore"):
-        powers = np.full(len(words), _BASE, np.uint64)
-        powers[0] = 1
-        powers = np.cumprod(powers, dtype=np.uint64)
-        terms = np.array([xxhash.xxh64_intdigest(w, 1) for w in words], np.uint64) * powers
-        upto = np.cumsum(terms, dtype=np.uint64)
-        rest = (upto[-1] - upto) * np.uint64(_INVERSE)
-        return int(upto[-1].view(np.int64)), (upto - terms + rest).view(np.int64)
-
-
-def within_one_word(a: str, b: str) -> bool:
-    """Whether one inserted, deleted or replaced word at most turns ``a`` into ``b``."""
-    x, y = sorted((a.split(" "), b.split(" ")), key=len)
-    if len(y) - len(x) > 1:
-        return False
-    at = next((i for i, (p, q) in enumerate(zip(x, y)) if p != q), len(x))
-    return x[at + (len(x) == len(y)):] == y[at + 1:]
-
-
-def _near_lines(documents: DataFrame, firsts: DataFrame, least: int) -> DataFrame:
-    """``line``: hashes of distinct lines within one word of an earlier one."""
-    halves = stored(firsts.select("line", F.posexplode("halves").alias("side", "half")), "line-halves")
-    shared = (halves.groupBy("half").agg(F.min("line").alias("_lo"), F.max("line").alias("_hi"))
-              .where("_lo <> _hi").select("half"))
-    hopeful = join_stored(halves, stored(shared, "shared-halves"), "half", "inner", 32)
-    # With an equal first half the edit is in the second, and the other way round.
-    hopeful = hopeful.groupBy("line").agg(*[F.max(F.col("side") % 2 == side).alias(name)
-                                            for side, name in enumerate(("_first", "_second"))])
-    wanted = (firsts.select("line", "first").join(hopeful, "line")
-              .groupBy(F.col("first.id").alias("_id"), F.col("first.key").alias("_key"))
-              .agg(*[F.collect_set(F.when(F.col(c), F.col("first.no"))).alias(c) for c in ("_first", "_second")]))
-    docs = documents.select(F.col("doc_id"), text_key().alias("key"), F.col("text").cast("binary").alias("raw"))
-    same = F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("key") == F.col("_key"))
-    chosen = join_stored(docs, stored(wanted, "hopeful-lines"), same, "inner", 128).select(
-        "doc_id", "key", "raw", "_first", "_second")
-
-    def emit(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            rows = []
-            for doc_id, key, raw, first, second in zip(*[batch[c] for c in ("doc_id", "key", "raw", "_first", "_second")]):
-                first, second = set(first), set(second)
-                for no, words, _ in passages(raw, least):
-                    if no in first or no in second:
-                        whole, without = deletion_hashes(words)
-                        skip = 0 if no in second else (len(words) - 1) // 2
-                        upto = len(words) if no in first else len(words) // 2 + 1
-                        rows.append((None if pd.isna(doc_id) else int(doc_id), key, no, line_hash(words),
-                                     (b" ".join(words)).decode(errors="replace"), whole, skip, without[skip:upto]))
-            yield pd.DataFrame(rows, columns=["id", "key", "no", "line", "words", "whole", "skip", "without"]
-                               ).astype({"id": "Int64", "words": object})
-
-    lines = stored(chosen.mapInPandas(emit, "id long, key long, no long, line long, words string, whole long, "
-                                            "skip int, without array<long>"), "neighbourhoods")
-    order = F.struct(F.struct("id", "key", "no").alias("first"), "line")
-    cut = (lines.select(order.alias("o"), "skip", F.posexplode("without").alias("at", "v"))
-           .select("o", (F.col("skip") + F.col("at")).alias("at"), "v"))
-    whole = lines.select(order.alias("o"), F.col("whole").alias("v"))
-
-    def earlier(rows: DataFrame, others: DataFrame, on: list[str]) -> DataFrame:
-        # The earliest line of a variant speaks for all its lines, so no pairs are made.
-        best = others.groupBy(*on).agg(F.min("o").alias("best"))
-        return (rows.join(best, on).where(F.col("best.first") < F.col("o.first"))
-                .select(F.col("o.line").alias("line"), F.col("best.line").alias("other")))
-
-    pairs = (earlier(cut, cut, ["v", "at"]).unionByName(earlier(cut, whole, ["v"]))
-             .unionByName(earlier(whole, cut, ["v"])).where("line <> other").distinct())
-    texts = lines.select("line", "words").dropDuplicates(["line"])
-    close = F.pandas_udf(lambda a, b: pd.Series([within_one_word(x, y) for x, y in zip(a, b)], dtype=bool), "boolean")
-    return (pairs.join(texts, "line")
-            .join(texts.select(F.col("line").alias("other"), F.col("words").alias("_words")), "other")
-            .where(close("words", "_words")).select("line").distinct())
-
-
-def repeated_lines(documents: DataFrame, least: int = MIN_WORDS) -> DataFrame:
-    """``id, key, dropped``: places of each document's passages that repeat an earlier one.
-
-    Passages are compared by their words, A-Z lower-cased.  Earlier means a smaller document id
-    (missing ids first), then text key, then place.
+    order = F.struct("first", "piece")
+    gone, left = [], links
+    while not left.isEmpty():
+        least = left.groupBy("key").agg(F.min(order).alias("least"))
+        seen = left.join(least, "key").withColumn("leads", F.col("least.piece") == F.col("piece"))
+        stays = stored(seen.groupBy("piece").agg(F.min("leads").alias("leads")).where("leads").select("piece"), "staying")
+        beside = stored(seen.where("not leads").join(stays.select(F.col("piece").alias("_p")), F.col("least.piece") == F.col("_p"))
+                        .select("piece").distinct(), "beside-staying")
+        gone.append(beside)
+        left = stored(left.join(stays.unionByName(beside), "piece", "left_anti"), "unsettled")
+    found = links.select("piece").limit(0)
+    for part in gone:
+        found = found.unionByName(part)
+    return found
+
+
+def repeated_pieces(documents: DataFrame) -> DataFrame:
+    """``id, key, dropped``: numbers of each document's pieces that repeat an earlier one that stays.
+
+    Earlier means a smaller document id (missing ids first), then text key, then place.
     """
-    def emit(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            rows = [(None if pd.isna(doc_id) else int(doc_id), key, no, line_hash(words),
-                     half_hashes(words) if near else [])
-                    for doc_id, key, raw in zip(batch["doc_id"], batch["key"], batch["raw"])
-                    for no, words, near in passages(raw, least)]
-            yield pd.DataFrame(rows, columns=["id", "key", "no", "line", "halves"]).astype({"id": "Int64"})
-
-    docs = documents.select("doc_id", text_key().alias("key"), F.col("text").cast("binary").alias("raw"))
-    lines = stored(docs.mapInPandas(emit, "id long, key long, no long, line long, halves array<long>"), "lines")
+    docs = documents.select("doc_id", text_key().alias("key"), "text")
+    chars = documents.agg(F.sum(F.length("text"))).first()[0] or 0
+    parts = max(1, math.ceil(chars / PART_CHARS))
+
+    def exact_and_halves(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for docs, pieces, firsts in chunks(batches):
+            # Pieces count as owned by their chunk, which its documents name, and halves by their text.
+            names = np.array([(doc_id or 0, key) for doc_id, key in docs], np.int64).view(np.uint64)
+            chunk = mixed(names[:, 0] + mixed(names[:, 1])).sum(dtype=np.uint64)
+            rows, _, halves = pieces.halves(long_firsts(pieces, firsts))
+            yield owned(parts, np.concatenate([pieces.hash[firsts], halves]),
+                        np.concatenate([np.full(len(firsts), chunk), pieces.hash[rows]]))
+
+    def neighbourhoods(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for _, pieces, firsts in chunks(batches):
+            rows, _, keys = near_keys(pieces, firsts, shared.shared.value)
+            yield owned(parts, keys, pieces.hash[rows])
+
+    def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for docs, pieces, firsts in chunks(batches):
+            later = np.ones(len(pieces.hash), bool)
+            later[firsts] = False
+            rows, kinds, keys = near_keys(pieces, firsts, shared.shared.value)
+            close = passing(variants.shared.value, keys)
+            rows, kinds, keys = rows[close], kinds[close], keys[close]
+            asked = np.union1d(firsts[passing(shared.shared.value, pieces.hash[firsts])], rows)
+            later = np.flatnonzero(later)
+            for at, kind, variant in ((later, np.full(len(later), LATER), None), (asked, np.full(len(asked), FIRST), None),
+                                      (rows, kinds, keys.view(np.int64))):
+                names = [docs[t] for t in pieces.text[at]]
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(kind.astype(np.int32)), pa.array([n[0] for n in names], pa.int64()),
+                     pa.array([n[1] for n in names], pa.int64()), pa.array(pieces.number[at].astype(np.int32)),
+                     pa.array(pieces.hash[at].view(np.int64)), pa.nulls(len(at), pa.int64()) if variant is None else pa.array(variant)],
+                    names=["kind", "id", "key", "no", "piece", "variant"])
+
+    packed_keys = "part long, keys binary, owners binary"
+    shared = KeyFilter(stored(shared_keys(docs.mapInArrow(exact_and_halves, packed_keys), parts), "shared-keys"))
+    variants = KeyFilter(stored(shared_keys(docs.mapInArrow(neighbourhoods, packed_keys), parts), "shared-variants"))
+    found = stored(docs.mapInArrow(emit, "kind int, id long, key long, no int, piece long, variant long"), "repeated-pieces")
     place = F.struct("id", "key", "no")
-    firsts = stored(lines.groupBy("line").agg(F.min(place).alias("first"), F.max("halves").alias("halves"),
-                                              F.max(place).alias("last")), "first-lines")
-    near = stored(_near_lines(documents, firsts, least), "near-lines").withColumn("near", F.lit(True))
-    losers = (firsts.join(near, "line", "left").where(F.col("near") | (F.col("first") < F.col("last")))
-              .select("line", "first", F.coalesce("near", F.lit(False)).alias("near")))
-    return (join_stored(lines.drop("halves"), stored(losers, "repeated-lines"), "line", "inner", 64)
-            .where(F.col("near") | (place > F.col("first")))
+    firsts = stored(found.where(F.col("kind") == FIRST).groupBy("piece").agg(F.min(place).alias("first"), F.max(place).alias("last")), "first-places")
+    near = stored(found.where(F.col("kind") >= PLACED).select("kind", "variant", "piece").distinct()
+                  .join(firsts.select("piece", "first"), "piece"), "near-pieces")
+    # A piece is close to all that have one letter more, but those need not be close to each other.
+    whole = near.where(F.col("kind") == WHOLE).select("variant", F.struct("piece", "first").alias("whole"))
+    pairs = near.where(F.col("kind") == WITHOUT).join(whole, "variant").select(
+        F.xxhash64("variant", "piece").alias("key"), F.explode(F.array(F.struct("piece", "first"), "whole")).alias("one"))
+    links = stored(near.where(F.col("kind") == PLACED).select(F.col("variant").alias("key"), "piece", "first")
+                   .unionByName(pairs.select("key", "one.*")), "near-links")
+    near = settled(links).withColumn("near", F.lit(True))
+    losers = stored(firsts.join(near, "piece", "left").where("near or first < last").select("piece", "first", "near"), "losing-pieces")
+    lost = (join_stored(found.where(F.col("kind") == FIRST), losers, "piece", "inner", 64)
+            .where(F.col("near") | (place > F.col("first"))))
+    return (found.where(F.col("kind") == LATER).select("id", "key", "no").unionByName(lost.select("id", "key", "no"))
             .groupBy("id", "key").agg(F.collect_set("no").alias("dropped")))
 
 
-def dedup_lines(documents: DataFrame, least: int = MIN_WORDS) -> DataFrame:
-    """``documents`` without the lines and sentences that repeat an earlier one, and ``dropped_lines``.
+def without_pieces(text: str, dropped: np.ndarray) -> tuple[str, int]:
+    """A text without its repeated lines and passages, and how many lines went as a whole."""
+    pieces, lines = Pieces([text]), text.split("\n")
+    gone = np.zeros(len(pieces.start), bool)
+    gone[dropped] = True
+    run = np.cumsum(np.diff(gone, prepend=False) | (np.diff(pieces.line, prepend=-1) > 0)) - 1
+    long = np.bincount(run, pieces.words, len(gone)) >= RUN_WORDS
+    whole = np.bincount(pieces.line, ~gone, len(lines)) == 0
+    gone &= long[run] | whole[pieces.line]
+    lost = set(np.flatnonzero(np.bincount(pieces.line, gone, len(lines)) * whole).tolist())
+    kept, begins = [], np.cumsum([0, *[len(line) + 1 for line in lines]])
+    touched = set(pieces.line[gone].tolist())
+    for number, line in enumerate(lines):
+        if number in touched and number not in lost:
+            a, b = np.searchsorted(pieces.line, [number, number + 1])
+            cuts = [0, *(pieces.first_char[a + 1:b] - begins[number]).tolist(), len(line)]
+            line = "".join(line[i:j] for i, j, out in zip(cuts, cuts[1:], gone[a:b]) if not out)
+            line = line.rstrip() if gone[b - 1] else line
+        if number not in lost:
+            kept.append(line)
+    return "\n".join(kept), len(lost)
+
+
+def dedup_lines(documents: DataFrame) -> DataFrame:
+    """``documents`` without the lines and passages that repeat an earlier one, and ``dropped_lines``.
 
     All columns stay as they are but for ``text`` and a column already named ``dropped_lines``,
     which counts the lines of which nothing is left.  Every document stays, with an empty text if
     all its lines went; a missing text stays missing.  Rows equal in id and text are one document
     and keep the same lines.
     """
-    found = stored(repeated_lines(documents, least), "dropped-lines")
+    found = stored(repeated_pieces(documents), "dropped-pieces")
     own = documents.drop("dropped_lines")
-    packed = own.select(F.struct("*").alias("_row"), text_key().alias("_key"))
+    packed_rows = own.select(F.struct("*").alias("_row"), text_key().alias("_key"))
     same = F.col("_row.doc_id").eqNullSafe(F.col("id")) & (F.col("_key") == F.col("key"))
-    joined = join_stored(packed, found, same, "left", 96)
+    joined = join_stored(packed_rows, found, same, "left", 512)
 
-    @F.pandas_udf("text binary, lines long")
+    @F.pandas_udf("text string, lines long")
     def cut(texts: pd.Series, dropped: pd.Series) -> pd.DataFrame:
-        return pd.DataFrame([without_passages(t, d) for t, d in zip(texts, dropped)], columns=["text", "lines"])
+        return pd.DataFrame([(None, 0) if d is None else without_pieces(t, d) for t, d in zip(texts, dropped)],
+                            columns=["text", "lines"])
 
     # Only texts that lose something are sent to Python.
-    changed = F.when(F.col("dropped").isNotNull(), F.col("_row.text").cast("binary"))
+    changed = F.when(F.col("dropped").isNotNull(), F.col("_row.text"))
     joined = joined.select("_row", "dropped", cut(changed, "dropped").alias("_cut"))
-    text = F.when(F.col("dropped").isNull(), F.col("_row.text")).otherwise(F.col("_cut.text").cast("string"))
+    text = F.when(F.col("dropped").isNull(), F.col("_row.text")).otherwise(F.col("_cut.text"))
     return joined.select(*[text.alias(c) if c == "text" else F.col("_row")[c].alias(c) for c in own.columns],
                          F.col("_cut.lines").alias("dropped_lines"))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import itertools
+import re
 
 import numpy as np
 import pytest
@@ -50,7 +51,6 @@ def test_every_operator_takes_odd_rows_and_empty_tables(spark, odd, empty):
 
 
 def test_globs_match_like_a_plain_matcher():
-    import re
     globs = ["*.com/en/**", "a?c*", "**x**y", "*", "long" * 20 + "**"]
     texts = [".a.com/en/x", ".a.com/fr/", "abc", "ab/c", "1x2y", "", "long" * 20 + "/z", "a/b/c"]
     plain = {"**": ".*", "*": "[^/]*", "?": "[^/]"}
@@ -82,48 +82,79 @@ def test_common_licences_have_labels(spark):
     assert [[m["label"] for m in r["matches"]] for r in rows] == [[label] for label in names.values()]
 
 
-def test_lines_within_one_word_of_an_earlier_line_go(spark):
-    line = "a b c d e f g h i j"
-    others = [line, line.upper(), "a b c d X f g h i j", "a b c d e f g h i", "a b c d e f g h i j k", "a b X d e f X h i j"]
+LINE = "the quick brown fox jumps over the lazy dog near the old river bank"
+
+
+def test_lines_within_one_character_of_an_earlier_line_go(spark):
+    others = [LINE, LINE.upper(), LINE.replace("lazy", "lizy"), LINE.replace("lazy", "laz"), f"{LINE}s", LINE.replace("lazy", "slow"),
+              LINE.replace("lazy", "laz9")]
     kept = line_dedup.dedup_lines(documents(spark, [f"{t}\nshort {i}" for i, t in enumerate(others)])).orderBy("doc_id").collect()
-    assert [r["dropped_lines"] for r in kept] == [0, 1, 1, 1, 1, 0]
+    assert [r["dropped_lines"] for r in kept] == [0, 1, 1, 1, 1, 0, 0]
     assert kept[1]["text"] == "short 1"
 
 
+def test_a_line_goes_only_if_it_is_close_to_one_that_stays(spark):
+    chain = [LINE]
+    for i in range(8):  # Each line differs from the one before in one more place.
+        chain.append(chain[-1][:6 * i + 2] + "#" + chain[-1][6 * i + 3:])
+    kept = line_dedup.dedup_lines(documents(spark, chain)).orderBy("doc_id").collect()
+    assert [r["text"] for r in kept] == [t if i % 2 == 0 else "" for i, t in enumerate(chain)]
+
+
 def test_repeated_passages_go_whatever_else_their_line_holds(spark):
     passage = "It was a b c d e f g h. So it was. Then i j k l m n o p q came."
     clause = "and r s t u v w x y z followed it, "
     long = " ".join(f"v{i}" for i in range(50))
-    texts = [f"{passage} {long}, {clause}the end.", f"New words here. {passage.replace(' d ', ' D2 ')} More new words.",
-             f"{long.replace('v', 'u')}, {clause}no end.", "ha. " * 20 + "\nnew"]
+    texts = [f"{passage} {long}, {clause}the end.", f"New words here. {passage} More new words.",
+             f"{long.replace('v', 'u')}, {clause}no end.", "ha. " * 20 + "\nnew", "In 1931. So it was. Fine.", "Subscribe!\na", "b\nSubscribe!"]
     kept = line_dedup.dedup_lines(documents(spark, texts)).orderBy("doc_id").collect()
     assert [r["text"] for r in kept] == [texts[0], "New words here. More new words.", texts[2].replace(clause, ""),
-                                         "ha. \nnew".replace(" \n", "\n")]
-    assert [r["dropped_lines"] for r in kept] == [0, 0, 0, 0]
+                                         "ha.\nnew", texts[4], texts[5], "b"]
+    assert [r["dropped_lines"] for r in kept] == [0, 0, 0, 0, 0, 0, 1]
+
+
+def one_edit(a: str, b: str) -> bool:
+    """Whether two long texts differ in one character that is not a digit."""
+    if min(len(a), len(b)) < 40 or abs(len(a) - len(b)) > 1:
+        return False
+    a, b = sorted((a, b), key=len)
+    i = next((i for i, (x, y) in enumerate(zip(a, b)) if x != y), len(a))
+    return a[i + (len(a) == len(b)):] == b[i + 1:] and not any(t[i:i + 1].isdigit() for t in ((a, b) if len(a) == len(b) else (b,)))
+
+
+def test_repeated_pieces_are_those_of_a_plain_search(spark, monkeypatch):
+    monkeypatch.setattr(line_dedup, "CHUNK", 700)
+    monkeypatch.setattr(line_dedup, "PART_CHARS", 5000)
+    rng = np.random.default_rng(8)
+    words = "alpha beta gamma delta epsilon Zeta eta theta 17 iota".split()
+    lines = [" ".join(rng.choice(words, n)) for n in (3, 9, 10, 10, 11, 12)]
+    texts = []
+    for _ in range(90):
+        own = list(rng.choice(lines, 3))
+        for i in range(3):
+            for at in rng.integers(0, len(own[i]), rng.integers(0, 3)):
+                own[i] = own[i][:at] + rng.choice(["", "x", "é", "5", own[i][at] * 2]) + own[i][at + 1:]
+        texts.append(rng.choice([". ", "\n", ",\n\n"]).join(own))
+    pieces = [(i, n, "".join(p.split()).lower()) for i, t in enumerate(texts)
+              for n, p in enumerate(p for p in re.split(r"(?<=[.!?,;:])\s+|\n", t) if p.strip())]
+    stay, seen, gone = [], set(), set()
+    for i, n, p in pieces:
+        if p in seen or any(one_edit(p, q) for q in stay):
+            gone.add((i, n))
+        else:
+            stay.append(p)
+            seen.add(p)
+    found = line_dedup.repeated_pieces(documents(spark, texts)).collect()
+    assert {(r["id"], n) for r in found for n in r["dropped"]} == gone and len(stay) > 20
 
 
 def test_copies_leave_line_dedup_as_one_document(spark):
     body = "\n".join(" ".join(f"w{i}x{j}" for j in range(12)) for i in range(5))
     short = "\n".join(f"short line {i}" for i in range(20))
     verse = "\n".join(f"other line {i}" for i in range(20))
-    texts = [f"Title.\n{body}\n{short}", f"Title.\n{body}\n{short}", f"Title.\n{body.replace('w2x3', 'new')}", f"{verse}\n{body}"]
+    texts = [f"Title.\n{body}\n{short}", f"Title.\n{body}\n{short}", f"{verse}\n{body}", None, "", "Hm."]
     left = corpus_pipeline.line_deduplication(spark, documents(spark, texts), "").orderBy("doc_id").collect()
-    assert [(r["doc_id"], r["text"]) for r in left] == [(0, texts[0]), (3, verse)]
-
-
-def test_sentences_join_to_their_line():
-    for line in (b"", b"  ", b"One. Two!  (Three.) four", b" " + b"a  b, " * 60 + b" ", b"to " * 130):
-        assert b"".join(line_dedup.sentences(line)) == line
-
-
-def test_deletion_hashes_agree_for_every_single_edit():
-    words = [b"a", b"b", b"a", b"c", b"d", b"e", b"f", b"g"]
-    whole, without = line_dedup.deletion_hashes(words)
-    for i in range(len(words)):
-        changed = words[:i] + [b"z"] + words[i + 1:]
-        assert line_dedup.deletion_hashes(changed)[1][i] == without[i]
-        assert line_dedup.deletion_hashes(words[:i] + words[i + 1:])[0] == without[i]
-        assert set(line_dedup.half_hashes(changed)) & set(line_dedup.half_hashes(words))
+    assert [(r["doc_id"], r["text"]) for r in left] == [(0, texts[0]), (2, verse), (3, None), (4, ""), (5, "Hm.")]
 
 
 def test_main_text_leaves_clutter_out(spark):
