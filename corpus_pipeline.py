@@ -6,12 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cadenza.llm import decontamination, line_dedup, mixing, quality_ratio, simhash
-from cadenza.llm.tables import ASCII_SPACE, join_stored, read, stored, text_key
-
-# What is left of a document's text is a scrap if it has fewer words, which the quality rules
-# would reject, and no line long enough to be compared.
-LEAST_WORDS = 50
-_LONG_LINE = rf"(?:[^\x20\x09-\x0D]++[\x20\x09\x0B-\x0D]++){{{line_dedup.MIN_WORDS - 1}}}[^\x20\x09-\x0D]"
+from cadenza.llm.tables import join_stored, read, stored, text_key
 
 
 def _keyed(docs: DataFrame) -> DataFrame:
@@ -33,16 +28,13 @@ def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def line_deduplication(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop later copies of a text, repeated passages, and documents of which only a scrap is left.
+    """Drop repeated lines and passages, and documents of which nothing else is left.
 
-    Copies go first: their short lines would stay, and no longer resemble the first copy.
+    Missing and empty texts stay.
     """
-    firsts = docs.groupBy(text_key().alias("text_key")).agg(F.min(F.struct("doc_id")).alias("first"))
-    distinct = stored(_where_named(docs, firsts.select("first.doc_id", "text_key"), "left_semi"), "distinct-texts")
-    left = line_dedup.dedup_lines(distinct.withColumn("_before", text_key()))
-    few = F.size(F.split(F.trim("text"), ASCII_SPACE)) < LEAST_WORDS
-    scrap = (F.col("_before") != text_key()) & few & ~F.col("text").rlike(_LONG_LINE)
-    return left.where(~F.coalesce(scrap, F.lit(False))).select(*docs.columns)
+    packed = docs.select(F.struct("*").alias("_row"), "doc_id", "text")
+    left = line_dedup.dedup_lines(packed).where("text is null or text <> '' or _row.text = ''")
+    return left.select(*[F.col("text") if c == "text" else F.col("_row")[c].alias(c) for c in docs.columns])
 
 
 def near_deduplication(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
