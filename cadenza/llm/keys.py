@@ -40,7 +40,7 @@ def packed(rows: list[tuple], *names: str) -> pa.RecordBatch:
 
 
 def shared_keys(owned: DataFrame, parts: int) -> DataFrame:
-    """``keys``: those that have two owners or more, from ``part, keys, owners`` (uint64 arrays)."""
+    """Keys with two owners or more, each with every owner, from and to ``part, keys, owners`` (uint64 arrays)."""
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         part, waiting = None, []
@@ -51,7 +51,8 @@ def shared_keys(owned: DataFrame, parts: int) -> DataFrame:
             keys, owners = keys[order], owners[order]
             starts = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]]))
             several = np.minimum.reduceat(owners, starts) != np.maximum.reduceat(owners, starts)
-            return packed([(part, keys[starts][several].tobytes())], "part", "keys")
+            several = np.repeat(several, np.diff(starts, append=len(keys)))
+            return packed([(part, keys[several].tobytes(), owners[several].tobytes())], "part", "keys", "owners")
 
         for batch in batches:
             for own, keys, owners in zip(batch["part"].to_pylist(), batch["keys"], batch["owners"]):
@@ -64,7 +65,7 @@ def shared_keys(owned: DataFrame, parts: int) -> DataFrame:
             yield found()
 
     return (owned.repartition(parts, "part").sortWithinPartitions("part")
-            .mapInArrow(find, "part long, keys binary"))
+            .mapInArrow(find, "part long, keys binary, owners binary"))
 
 
 class KeyFilter:

@@ -25,14 +25,10 @@ from cadenza.llm.tables import join_stored, stored, text_key
 RUN_WORDS = 8
 # One differing character is allowed in pieces of so many letters; digits always count.
 LETTERS_PER_EDIT = 40
-# Repeats of a piece within a chunk, its first place there, and its variants: with one letter left
-# out and the letter's place, with one left out, and whole.
-LATER, FIRST, PLACED, WITHOUT, WHOLE = range(5)
 # Code points in a chunk, and in all the texts whose keys one task compares.
-CHUNK, PART_CHARS = 1 << 21, 1 << 25
+CHUNK, PART_CHARS = 1 << 19, 1 << 25
 _BASE = 0x9E3779B97F4A7C15
-_SPACE, _MARK, _CLOSER = (np.array([chr(i) in chars for i in range(129)])
-                          for chars in ("\t\n\x0b\x0c\r ", ".!?,;:", "\"')]"))
+_MARK, _CLOSER = (np.array([chr(i) in chars for i in range(129)]) for chars in (".!?,;:", "\"')]"))
 
 
 @lru_cache(maxsize=2)
@@ -50,30 +46,35 @@ class Pieces:
 
     def __init__(self, texts: list[str]):
         points = np.frombuffer("\n".join(texts).encode("utf-32-le", "surrogatepass"), np.uint32)
-        kind = np.minimum(points, 128)
-        at = np.flatnonzero(~_SPACE[kind])
-        self.letters = points[at] + np.uint32(32) * (points[at] - np.uint32(65) < 26)
-        ended = _MARK[kind]
-        ended[1:] |= _CLOSER[kind[1:]] & ended[:-1]
-        new_word = np.diff(at, prepend=-2) > 1
-        line = np.cumsum(points == 10, dtype=np.int64)[at]
-        start = np.flatnonzero(new_word & np.append(True, ended[at[:-1]]) | (np.diff(line, prepend=-1) > 0)) if len(at) else at
-        self.start, self.end = start, np.append(start[1:], len(at))[:len(start)]
-        self.first_char, self.line = at[start], line[start]
-        words = np.append(0, np.cumsum(new_word))
-        self.words = words[self.end] - words[self.start]
+        solid = (points != 32) & (points - np.uint32(9) > 4)
+        edges = np.flatnonzero(np.diff(np.concatenate([[False], solid, [False]])))
+        first, last = edges[::2], edges[1::2] - 1  # Of every word.
+        newlines = np.flatnonzero(points == 10)
+        starts = np.zeros(len(first) + 1, bool)
+        starts[np.searchsorted(first, newlines)] = True
+        kind, before = (np.minimum(points[at], 128) for at in (last, np.maximum(last - 1, 0)))
+        starts[1:] |= _MARK[kind] | _CLOSER[kind] & _MARK[before]
+        starts[0] = True
+        word = np.flatnonzero(starts[:-1])
+        letters_before = np.concatenate([[0], np.cumsum(last + 1 - first)])
+        self.start, self.end = letters_before[word], letters_before[np.append(word[1:], len(first))[:len(word)]]
+        self.words = np.diff(word, append=len(first))
+        self.first_char = first[word]
+        self.line = np.searchsorted(newlines, self.first_char)
         begins = np.cumsum([0, *[len(t) + 1 for t in texts]])
         self.text = np.searchsorted(begins, self.first_char, "right") - 1
-        self.number = np.arange(len(start)) - np.searchsorted(self.text, self.text)
-        size = 1 << max(20, len(at).bit_length())
-        powers, self._inverse = _powers(size)
-        terms = mixed(self.letters.astype(np.uint64), 1) * powers[:len(at)]
-        self._upto = np.concatenate([np.zeros(1, np.uint64), np.cumsum(terms, dtype=np.uint64)])
+        self.number = np.arange(len(word)) - np.searchsorted(self.text, self.text)
+        self.letters = points[solid]
+        self.letters |= (self.letters - np.uint32(65) < 26).astype(np.uint32) << np.uint32(5)
+        powers, self._inverse = _powers(1 << max(20, len(self.letters).bit_length()))
+        terms = np.multiply(self.letters, powers[:len(self.letters)], dtype=np.uint64)
+        self._upto = np.zeros(len(terms) + 1, np.uint64)
+        np.cumsum(terms, out=self._upto[1:])
         self.hash = self.between(self.start, self.end)
 
     def between(self, a: np.ndarray, b: np.ndarray) -> np.ndarray:
         """Hashes of the letters from ``a`` up to ``b``."""
-        return mixed((self._upto[b] - self._upto[a]) * self._inverse[a], 2)
+        return mixed((self._upto[b] - self._upto[a]) * self._inverse[a], 2) & ~np.uint64(1)
 
     def halves(self, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Piece, side and key of the halves of pieces.
@@ -90,11 +91,12 @@ class Pieces:
                 out.append((own, np.full(len(own), side), mixed(self.between(a, a + half) + half.astype(np.uint64), 3 + side)))
         return tuple(np.concatenate(c) for c in zip(*out))
 
-    def variants(self, rows: np.ndarray, sides: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Piece, kind and key for every letter left out on the other side of a shared half, digits excepted.
+    def variants(self, rows: np.ndarray, sides: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Keys and owners for every letter left out on the other side of a shared half, digits excepted.
 
-        The key with the letter's place meets pieces with another letter there; the one without
-        meets the whole piece that lacks the letter.
+        A key with the letter's place, which is odd, meets pieces with another letter there.  An even
+        one, without the place, meets the whole piece that lacks the letter.  Owners are hashes of
+        pieces, odd ones for a whole piece.
         """
         half = 8 * ((self.end[rows] - self.start[rows] - 1) // 16)
         low, high = np.where(sides == 0, self.start[rows] + half, self.start[rows]), np.where(sides == 0, self.end[rows], self.end[rows] - half)
@@ -104,10 +106,10 @@ class Pieces:
         own, at = own[kept], at[kept]
         a, b = self.start[own], self.end[own]
         rest = (self._upto[b] - self._upto[at + 1]) * self._inverse[1]
-        without = mixed((self._upto[at] - self._upto[a] + rest) * self._inverse[a], 2)
-        keys = [mixed(without + (at - a).astype(np.uint64) * np.uint64(_BASE), 5), mixed(without, 6), mixed(self.hash[rows], 6)]
-        return (np.concatenate([own, own, rows]), np.repeat((PLACED, WITHOUT, WHOLE), [len(k) for k in keys]),
-                np.concatenate(keys))
+        without = mixed((self._upto[at] - self._upto[a] + rest) * self._inverse[a], 2) & ~np.uint64(1)
+        one, place = np.uint64(1), (at - a).astype(np.uint64) * np.uint64(_BASE)
+        keys = [mixed(without + place, 5) | one, mixed(without, 6) & ~one, mixed(self.hash[rows], 6) & ~one]
+        return np.concatenate(keys), np.concatenate([self.hash[own], self.hash[own], self.hash[rows] | one])
 
 
 def chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[list[tuple], Pieces, np.ndarray]]:
@@ -130,20 +132,25 @@ def chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[list[tuple], Pie
         yield made()
 
 
-def owned(parts: int, keys: np.ndarray, owners: np.ndarray) -> pa.RecordBatch:
-    return packed(list(split_by(keys % np.uint64(parts), parts, keys, owners)), "part", "keys", "owners")
+def owned(parts: int, keys: np.ndarray, owners: np.ndarray) -> list[tuple]:
+    return list(split_by(keys % np.uint64(parts), parts, keys, owners))
 
 
 def long_firsts(pieces: Pieces, firsts: np.ndarray) -> np.ndarray:
     return firsts[pieces.end[firsts] - pieces.start[firsts] >= LETTERS_PER_EDIT]
 
 
-def near_keys(pieces: Pieces, firsts: np.ndarray, shared: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Pieces that share a half with another text, and the variants in their neighbourhoods."""
-    rows, sides, keys = pieces.halves(long_firsts(pieces, firsts))
-    hopeful = passing(shared, keys)
-    pairs = np.unique(rows[hopeful] * 2 + sides[hopeful])
-    return pieces.variants(pairs // 2, pairs % 2)
+def owners(shared: DataFrame) -> DataFrame:
+    """``variant, placed, piece, whole`` for every shared key and each of its owners."""
+
+    def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for keys, pieces in zip(batch["keys"], batch["owners"]):
+                keys, pieces = (np.frombuffer(c.as_buffer(), np.int64) for c in (keys, pieces))
+                yield pa.RecordBatch.from_arrays([pa.array(c) for c in (keys, keys & 1 == 1, pieces & ~1, pieces & 1 == 1)],
+                                                 names=["variant", "placed", "piece", "whole"])
+
+    return shared.mapInArrow(unpack, "variant long, placed boolean, piece long, whole boolean").distinct()
 
 
 def settled(links: DataFrame) -> DataFrame:
@@ -183,51 +190,50 @@ def repeated_pieces(documents: DataFrame) -> DataFrame:
             names = np.array([(doc_id or 0, key) for doc_id, key in docs], np.int64).view(np.uint64)
             chunk = mixed(names[:, 0] + mixed(names[:, 1])).sum(dtype=np.uint64)
             rows, _, halves = pieces.halves(long_firsts(pieces, firsts))
-            yield owned(parts, np.concatenate([pieces.hash[firsts], halves]),
-                        np.concatenate([np.full(len(firsts), chunk), pieces.hash[rows]]))
-
-    def neighbourhoods(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for _, pieces, firsts in chunks(batches):
-            rows, _, keys = near_keys(pieces, firsts, shared.shared.value)
-            yield owned(parts, keys, pieces.hash[rows])
+            yield packed(owned(parts, np.concatenate([pieces.hash[firsts], halves]),
+                               np.concatenate([np.full(len(firsts), chunk), pieces.hash[rows]])), "part", "keys", "owners")
 
     def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for docs, pieces, firsts in chunks(batches):
+            rows, sides, keys = pieces.halves(long_firsts(pieces, firsts))
+            hopeful = passing(shared.shared.value, keys)
+            pairs = np.unique(rows[hopeful] * 2 + sides[hopeful])
             later = np.ones(len(pieces.hash), bool)
             later[firsts] = False
-            rows, kinds, keys = near_keys(pieces, firsts, shared.shared.value)
-            close = passing(variants.shared.value, keys)
-            rows, kinds, keys = rows[close], kinds[close], keys[close]
-            asked = np.union1d(firsts[passing(shared.shared.value, pieces.hash[firsts])], rows)
-            later = np.flatnonzero(later)
-            for at, kind, variant in ((later, np.full(len(later), LATER), None), (asked, np.full(len(asked), FIRST), None),
-                                      (rows, kinds, keys.view(np.int64))):
-                names = [docs[t] for t in pieces.text[at]]
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(kind.astype(np.int32)), pa.array([n[0] for n in names], pa.int64()),
-                     pa.array([n[1] for n in names], pa.int64()), pa.array(pieces.number[at].astype(np.int32)),
-                     pa.array(pieces.hash[at].view(np.int64)), pa.nulls(len(at), pa.int64()) if variant is None else pa.array(variant)],
-                    names=["kind", "id", "key", "no", "piece", "variant"])
-
+            asked = np.union1d(firsts[passing(shared.shared.value, pieces.hash[firsts])], pairs // 2)
+            at = np.concatenate([np.flatnonzero(later), asked])
+            names = [docs[t] for t in pieces.text[at]]
+            near = packed(owned(parts, *pieces.variants(pairs // 2, pairs % 2)), "part", "keys", "owners")
+            places = {"asked": pa.array(np.arange(len(at)) >= len(at) - len(asked)), "id": pa.array([n[0] for n in names], pa.int64()),
+                      "key": pa.array([n[1] for n in names], pa.int64()), "no": pa.array(pieces.number[at].astype(np.int32)),
+                      "piece": pa.array(pieces.hash[at].view(np.int64))}
+            for columns in (places, dict(zip(near.schema.names, near.columns))):
+                n = len(next(iter(columns.values())))
+                yield pa.RecordBatch.from_arrays([columns[f.name] if f.name in columns else pa.nulls(n, f.type) for f in fields],
+                                                 names=[f.name for f in fields])
+
+    fields = [pa.field(name, kind) for name, kind in (
+        ("asked", pa.bool_()), ("id", pa.int64()), ("key", pa.int64()), ("no", pa.int32()), ("piece", pa.int64()),
+        ("part", pa.int64()), ("keys", pa.binary()), ("owners", pa.binary()))]
     packed_keys = "part long, keys binary, owners binary"
-    shared = KeyFilter(stored(shared_keys(docs.mapInArrow(exact_and_halves, packed_keys), parts), "shared-keys"))
-    variants = KeyFilter(stored(shared_keys(docs.mapInArrow(neighbourhoods, packed_keys), parts), "shared-variants"))
-    found = stored(docs.mapInArrow(emit, "kind int, id long, key long, no int, piece long, variant long"), "repeated-pieces")
+    shared = KeyFilter(stored(shared_keys(docs.mapInArrow(exact_and_halves, packed_keys), parts).select("keys"), "shared-keys"))
+    found = stored(docs.mapInArrow(emit, f"asked boolean, id long, key long, no int, piece long, {packed_keys}"), "repeated-pieces")
+    places = found.where("part is null").drop("part", "keys", "owners")
     place = F.struct("id", "key", "no")
-    firsts = stored(found.where(F.col("kind") == FIRST).groupBy("piece").agg(F.min(place).alias("first"), F.max(place).alias("last")), "first-places")
-    near = stored(found.where(F.col("kind") >= PLACED).select("kind", "variant", "piece").distinct()
+    firsts = stored(places.where("asked").groupBy("piece").agg(F.min(place).alias("first"), F.max(place).alias("last")), "first-places")
+    near = stored(owners(shared_keys(found.where("part is not null").select("part", "keys", "owners"), parts))
                   .join(firsts.select("piece", "first"), "piece"), "near-pieces")
     # A piece is close to all that have one letter more, but those need not be close to each other.
-    whole = near.where(F.col("kind") == WHOLE).select("variant", F.struct("piece", "first").alias("whole"))
-    pairs = near.where(F.col("kind") == WITHOUT).join(whole, "variant").select(
-        F.xxhash64("variant", "piece").alias("key"), F.explode(F.array(F.struct("piece", "first"), "whole")).alias("one"))
-    links = stored(near.where(F.col("kind") == PLACED).select(F.col("variant").alias("key"), "piece", "first")
+    whole = near.where("not placed and whole").select("variant", F.struct("piece", "first").alias("other"))
+    pairs = near.where("not placed and not whole").join(whole, "variant").select(
+        F.xxhash64("variant", "piece").alias("key"), F.explode(F.array(F.struct("piece", "first"), "other")).alias("one"))
+    links = stored(near.where("placed").select(F.col("variant").alias("key"), "piece", "first")
                    .unionByName(pairs.select("key", "one.*")), "near-links")
     near = settled(links).withColumn("near", F.lit(True))
     losers = stored(firsts.join(near, "piece", "left").where("near or first < last").select("piece", "first", "near"), "losing-pieces")
-    lost = (join_stored(found.where(F.col("kind") == FIRST), losers, "piece", "inner", 64)
+    lost = (join_stored(places.where("asked").drop("asked"), losers, "piece", "inner", 64)
             .where(F.col("near") | (place > F.col("first"))))
-    return (found.where(F.col("kind") == LATER).select("id", "key", "no").unionByName(lost.select("id", "key", "no"))
+    return (places.where("not asked").select("id", "key", "no").unionByName(lost.select("id", "key", "no"))
             .groupBy("id", "key").agg(F.collect_set("no").alias("dropped")))
 
 
