@@ -24,7 +24,7 @@ from cadenza.llm.tables import join_stored, stored, text_key
 # Within a line, repeated text goes from so many words on; a line that is repeated whole always goes.
 RUN_WORDS = 8
 # One differing character is allowed in pieces of so many letters; digits always count.
-LETTERS_PER_EDIT = 40
+LETTERS_PER_EDIT = 50
 # Code points in a chunk, and in all the texts whose keys one task compares.
 CHUNK, PART_CHARS = 1 << 19, 1 << 25
 _BASE = 0x9E3779B97F4A7C15
@@ -85,8 +85,8 @@ class Pieces:
         out = []
         for less in (0, 1):
             n = self.end[rows] - self.start[rows] - less
-            own = rows if not less else rows[n % 16 == 15]
-            half = 8 * ((self.end[own] - self.start[own] - less) // 16)
+            own = rows if not less else rows[n % 4 == 3]
+            half = 2 * ((self.end[own] - self.start[own] - less) // 4)
             for side, a in enumerate((self.start[own], self.end[own] - half)):
                 out.append((own, np.full(len(own), side), mixed(self.between(a, a + half) + half.astype(np.uint64), 3 + side)))
         return tuple(np.concatenate(c) for c in zip(*out))
@@ -98,7 +98,7 @@ class Pieces:
         one, without the place, meets the whole piece that lacks the letter.  Owners are hashes of
         pieces, odd ones for a whole piece.
         """
-        half = 8 * ((self.end[rows] - self.start[rows] - 1) // 16)
+        half = 2 * ((self.end[rows] - self.start[rows] - 1) // 4)
         low, high = np.where(sides == 0, self.start[rows] + half, self.start[rows]), np.where(sides == 0, self.end[rows], self.end[rows] - half)
         own = np.repeat(rows, high - low)
         at = np.arange(len(own)) - np.repeat(np.cumsum(high - low) - (high - low), high - low) + np.repeat(low, high - low)
@@ -272,7 +272,7 @@ def dedup_lines(documents: DataFrame) -> DataFrame:
     own = documents.drop("dropped_lines")
     packed_rows = own.select(F.struct("*").alias("_row"), text_key().alias("_key"))
     same = F.col("_row.doc_id").eqNullSafe(F.col("id")) & (F.col("_key") == F.col("key"))
-    joined = join_stored(packed_rows, found, same, "left", 512)
+    joined = join_stored(packed_rows, found, same, "left", 1024)
 
     @F.pandas_udf("text string, lines long")
     def cut(texts: pd.Series, dropped: pd.Series) -> pd.DataFrame:

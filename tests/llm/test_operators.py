@@ -115,7 +115,7 @@ def test_repeated_passages_go_whatever_else_their_line_holds(spark):
 
 def one_edit(a: str, b: str) -> bool:
     """Whether two long texts differ in one character that is not a digit."""
-    if min(len(a), len(b)) < 40 or abs(len(a) - len(b)) > 1:
+    if min(len(a), len(b)) < line_dedup.LETTERS_PER_EDIT or abs(len(a) - len(b)) > 1:
         return False
     a, b = sorted((a, b), key=len)
     i = next((i for i, (x, y) in enumerate(zip(a, b)) if x != y), len(a))
@@ -127,7 +127,7 @@ def test_repeated_pieces_are_those_of_a_plain_search(spark, monkeypatch):
     monkeypatch.setattr(line_dedup, "PART_CHARS", 5000)
     rng = np.random.default_rng(8)
     words = "alpha beta gamma delta epsilon Zeta eta theta 17 iota".split()
-    lines = [" ".join(rng.choice(words, n)) for n in (3, 9, 10, 10, 11, 12)]
+    lines = [" ".join(rng.choice(words, n)) for n in (3, 11, 12, 12, 13, 14)]
     texts = []
     for _ in range(90):
         own = list(rng.choice(lines, 3))
@@ -231,3 +231,17 @@ def test_classifiers_learn_a_simple_signal():
     offset, rules = rule_ensemble.fit_rules(x, (x[:, 2] > 0.4).astype(float))
     score = offset + sum(w * rule_ensemble.holds(r, x) for r, w in rules)
     assert np.mean((score > 0) == (x[:, 2] > 0.4)) > 0.97
+
+
+def test_pipeline_stages_keep_columns_with_odd_names(spark, tmp_path):
+    rows = [(i, f"{LINE} {i} " + " ".join(f"t{i}x{j}" for j in range(60)), i % 3, "s", "b") for i in range(12)]
+    rows += [(99, rows[0][1], 0, "s", "b"), (None, None, None, None, None), (100, "", 1, "", "")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, `a.b` int, source string, _before string")
+    spark.createDataFrame([(0, 1, 0)], "doc_id long, quality int, toxic int").write.parquet(f"{tmp_path}/labels.parquet")
+    spark.createDataFrame([(1, " ".join(rows[5][1].split()[20:40]))], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    expected = {"line dedup": set(range(12)) | {None, 100}, "benchmark decontamination": {*range(12), 99, 100, None} - {5}}
+    for name, stage in corpus_pipeline.STAGES:
+        left = stage(spark, docs, str(tmp_path))
+        assert left.columns == docs.columns
+        ids = {r["doc_id"] for r in left.select("doc_id", "`a.b`", "_before").collect()}
+        assert ids == expected.get(name, ids)
