@@ -32,9 +32,10 @@ def line_deduplication(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
     Missing and empty texts stay.
     """
-    packed = docs.select(F.struct("*").alias("_row"), "doc_id", "text")
-    left = line_dedup.dedup_lines(packed).where("text is null or text <> '' or _row.text = ''")
-    return left.select(*[F.col("text") if c == "text" else F.col("_row")[c].alias(c) for c in docs.columns])
+    others = F.struct(F.lit(0).alias("_"), *[docs[f"`{c}`"] for c in docs.columns if c not in ("doc_id", "text")])
+    left = line_dedup.dedup_lines(docs.select("doc_id", "text", others.alias("_others")))
+    left = left.where("text is null or text <> '' or coalesce(dropped_lines, 0) = 0")
+    return left.select(*[F.col(c) if c in ("doc_id", "text") else F.col("_others")[c].alias(c) for c in docs.columns])
 
 
 def near_deduplication(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
