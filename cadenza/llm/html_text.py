@@ -16,12 +16,12 @@ from cadenza.llm.url_filter import url_host
 _MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|textarea|select|svg|iframe|title)\b[^>]*>.*?(?:</\1\s*>|\Z)"
     r"|<(/?)([a-z][\w:-]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*+)>|<[/!?a-z][^>]*(?:>|\Z)", re.S | re.I)
-_NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
+_NAMES = re.compile(r"(?<![^\s\"'])(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
 
 CONTAINERS = frozenset("body main article section div td table ul ol dl nav header footer aside form menu "
                        "dialog figure blockquote".split())
-INLINE = frozenset("a abbr b bdi bdo cite code em font i kbd mark q s samp small span strong sub sup "
-                   "time tt u var wbr".split())
+INLINE = frozenset("a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd label mark nobr output q "
+                   "rb ruby s samp small span strike strong sub sup time tt u var wbr".split())
 # Their classes do not tell them apart: articles side by side are all main text.
 WHOLE_TAGS = frozenset("main article".split())
 CLUTTER_TAGS = frozenset("nav header footer aside form menu dialog".split())
@@ -29,6 +29,16 @@ CLUTTER_NAMES = frozenset("ad ads advert adverts advertisement banner breadcrumb
                           "consent cookie cookies disqus footer header masthead menu modal nav navbar navigation "
                           "newsletter notice popup promo related replies share sidebar social sponsored "
                           "subscribe widget".split())
+# Names with these words say how a page looks or behaves (no-sidebar, comments-open), not what a part is.
+STATE_WORDS = frozenset("closed disabled enabled has hidden hide is no not off on open show with without".split())
+
+
+def is_clutter(tag: str, names: str) -> bool:
+    """Whether a container's tag or one of its class, id and role names marks it as clutter."""
+    if tag in CLUTTER_TAGS or tag == "body" or tag in WHOLE_TAGS:
+        return tag in CLUTTER_TAGS
+    words = [re.findall(r"[a-z]+", name) for name in names.split()]
+    return any(not CLUTTER_NAMES.isdisjoint(w) and STATE_WORDS.isdisjoint(w) for w in words)
 
 
 def widened(path: str, inside: dict[str, int]) -> str:
@@ -50,10 +60,13 @@ def blocks(page: str) -> tuple[str | None, list[tuple[tuple[str, ...], bool, str
     links; the next one out gets half of that.  The best one is then widened to all of the main text.
     """
     stack: list[tuple[str, str, bool]] = []
-    pieces, scores, inside, links, at = [], defaultdict(float), defaultdict(int), 0, 0
+    pieces, scores, inside, links, title, at = [], defaultdict(float), defaultdict(int), 0, False, 0
 
     def add(text: str) -> None:
-        clutter = any(s[2] for s in stack)
+        around = [s[0] for s in stack if s[2]]
+        # The title in an article's own header belongs to its text.
+        own = title and around == ["header"] and any(s[0] in WHOLE_TAGS for s in stack[:[s[0] for s in stack].index("header")])
+        clutter = bool(around) and not own
         pieces.append((tuple(s[1] for s in stack), clutter, html.unescape(text) if "&" in text else text))
         if not clutter and not links and (size := len(text.strip())):
             for depth, part in ((1, 1.0), (2, 0.5)):
@@ -69,6 +82,8 @@ def blocks(page: str) -> tuple[str | None, list[tuple[tuple[str, ...], bool, str
         tag = (m[3] or "").lower()
         if tag == "a":
             links = 0 if m[2] else 1
+        if tag == "h1":
+            title = not m[2]
         if tag and tag not in INLINE:
             pieces.append(((), False, " "))
         if tag in CONTAINERS:
@@ -82,7 +97,7 @@ def blocks(page: str) -> tuple[str | None, list[tuple[tuple[str, ...], bool, str
                 parts = re.findall(r"[a-z]+", names)
                 name = tag if tag in WHOLE_TAGS else tag + "".join(f".{p}" for p in parts)
                 path = f"{stack[-1][1]}/{name}" if stack else name
-                stack.append((tag, path, tag in CLUTTER_TAGS or not CLUTTER_NAMES.isdisjoint(parts)))
+                stack.append((tag, path, is_clutter(tag, names)))
     if at < len(page):
         add(page[at:])
     best = max(scores, key=lambda p: (scores[p], p), default=None)
@@ -112,7 +127,8 @@ def extract_text(pages: DataFrame, page_id: str = "page_id", url: str = "url", p
     """``page_id, url, text, path`` of every page.
 
     Each page votes for its best container's path; the path with most votes on a host is used for
-    all its pages.  Pages without a host vote together.  A missing or empty page has an empty text.
+    all its pages, the last in order among equals.  Pages without a host vote together.  A missing or
+    empty page has an empty text.  Repeated rows vote and are answered each.
     """
     vote = F.pandas_udf(lambda s: s.map(best_path, na_action=None), "string")
     extract = F.pandas_udf(lambda s, p: pd.Series([text_at(a, b) for a, b in zip(s, p)], dtype=object), "string")

@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 import zlib
-from dataclasses import dataclass
+from dataclasses import dataclass, fields
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from cadenza.llm.labelled import labelled_sample
 from cadenza.llm.words import plain_words
@@ -16,6 +17,10 @@ from cadenza.llm.words import plain_words
 BUCKETS, DIMS, FILTERS, WIDTHS = 1 << 16, 8, 8, (1, 2, 3)
 STEM_BYTES = 5
 TRAINING_DOCUMENTS = 12_000
+# Characters of all training texts; a sample of very long texts has fewer documents.
+TRAINING_CHARS = 60_000_000
+# One document in so many sets the thresholds and trains nothing.
+HELD_BACK = 5
 EPOCHS, RATE, SEED = 6, 0.05, 7
 # Buckets seen in fewer training documents share one embedding, so rare words are not memorised.
 MIN_DOCUMENTS = 4
@@ -125,17 +130,25 @@ def best_threshold(scores: np.ndarray, labels: np.ndarray) -> float:
 
 def fit_toxicity(documents: DataFrame, labels: DataFrame, learn_on: Column | None = None,
                  limit: int = TRAINING_DOCUMENTS) -> tuple[Network, dict[str | None, float]]:
-    """Network and thresholds by language (key None: any other), from ``limit`` labelled documents at most."""
+    """Network and thresholds by language (key None: any other), from ``limit`` labelled documents at most.
+
+    Thresholds come from documents that the network did not learn from.
+    """
     ids = F.pandas_udf(lambda s: s.map(lambda raw: word_ids(raw).ravel().astype(np.int32)), "array<int>")
+    # At most ``limit`` rows, so one task can add up their sizes.
+    upto = F.sum(F.coalesce(F.length("text"), F.lit(0))).over(Window.orderBy(F.xxhash64("doc_id"), "doc_id", "text"))
     rows = (labelled_sample(documents.select("doc_id", "text", "lang"), labels, "toxic", limit, learn_on)
+            .withColumn("_upto", upto).where(F.col("_upto") <= TRAINING_CHARS)
             .select("doc_id", "lang", "toxic", ids(F.col("text").cast("binary")).alias("ids")).toArrow().to_pandas())
-    rows = rows.sort_values("doc_id", kind="stable")
+    rows = rows.sort_values("doc_id", kind="stable").reset_index(drop=True)
     features = [np.asarray(x, np.int64).reshape(2, -1) for x in rows["ids"]]
     truth = rows["toxic"].to_numpy(np.float64)
-    net = train(features, truth)
-    scores = np.array([1 / (1 + np.exp(-(net.pooled(x)[0] @ net.output + net.offset))) for x in features])
+    back = np.array([zlib.crc32(b"%d" % i) % HELD_BACK == 0 for i in rows["doc_id"]], bool)
+    net = train([x for x, held in zip(features, back) if not held], truth[~back])
+    scores = np.array([1 / (1 + np.exp(-(net.pooled(x)[0] @ net.output + net.offset))) for x, held in zip(features, back) if held])
+    truth, langs = truth[back], rows["lang"][back].reset_index(drop=True)
     thresholds = {None: best_threshold(scores, truth) if truth.any() else 0.5}
-    for lang, at in rows.reset_index(drop=True).groupby("lang").groups.items():
+    for lang, at in langs.groupby(langs).groups.items():
         if truth[at].sum() >= 10:
             thresholds[lang] = best_threshold(scores[at], truth[at])
     return net, thresholds
@@ -145,10 +158,17 @@ def score_toxicity(documents: DataFrame, net: Network, thresholds: dict[str | No
                    keep: tuple[str, ...] = ("doc_id",)) -> DataFrame:
     """The ``keep`` columns, ``score`` (0 to 1) and ``toxic`` (score at its language's threshold or above).
 
-    The score depends on the whole text alone; a missing text scores like an empty one.
+    The score depends on the whole text alone, so repeated rows score alike; a missing text scores
+    like an empty one.
     """
-    shared = documents.sparkSession.sparkContext.broadcast(net)
-    score = F.pandas_udf(lambda s: s.map(lambda raw: shared.value.score(raw)).astype("float64"), "double")
+    # Plain arrays, which executors can read without this package.
+    shared = documents.sparkSession.sparkContext.broadcast([getattr(net, f.name) for f in fields(net)])
+
+    @F.pandas_udf("double")
+    def score(texts: pd.Series) -> pd.Series:
+        own = Network(*shared.value)
+        return texts.map(own.score).astype("float64")
+
     limit = F.lit(thresholds[None])
     for lang, value in thresholds.items():
         if lang is not None:

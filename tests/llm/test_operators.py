@@ -166,6 +166,23 @@ def test_main_text_leaves_clutter_out(spark):
     assert got == {1: "Main & bold text, long enough. More of it.", 2: "", 3: ""}
 
 
+@pytest.mark.parametrize("page", [
+    "<body class='single no-sidebar'><article>{}</article>", "<body><div class='content has-sidebar'>{}</div>",
+    "<body class=widget><article class='post comments-open'>{}</article><div class='site-footer'>x</div>",
+    "<body><article data-role='share' data-id=\"ad\">{}</article><div id=comment-list>first!</div>",
+    "<main class=share><p>{}</p><div class='main ad-slot'>Buy!</div></main>",
+    "<article>{}<ul class='share-buttons'><li>Share</ul></article>"])
+def test_ordinary_class_names_hide_no_article(page):
+    body = "The <ins>long</ins>est text, in<del>s</del>ert<label>ed</label>."
+    page = page.format(body)
+    assert html_text.text_at(page, html_text.best_path(page)) == "The longest text, inserted."
+
+
+def test_title_in_an_articles_header_is_kept():
+    page = "<header><h1>Site</h1></header><article><header><h1>Title</h1><p>by me</p></header><p>Text of it.</p></article>"
+    assert html_text.text_at(page, html_text.best_path(page)) == "Title Text of it."
+
+
 def test_main_text_keeps_what_stands_beside_its_largest_part():
     body = "The long text of the article goes on and on. " * 5
     pages = {f"<body><article><h1>Title</h1><p>Lead.</p><div class=body>{body}</div></article><div>Legal.</div>": f"Title Lead. {body}",
@@ -245,3 +262,37 @@ def test_pipeline_stages_keep_columns_with_odd_names(spark, tmp_path):
         assert left.columns == docs.columns
         ids = {r["doc_id"] for r in left.select("doc_id", "`a.b`", "_before").collect()}
         assert ids == expected.get(name, ids)
+
+
+def test_executors_need_no_package_to_score_toxicity(spark, tmp_path):
+    import os
+    import subprocess
+    import sys
+    import textwrap
+    script = textwrap.dedent("""
+        import sys
+        sys.path.append(sys.argv[1])  # For this process only; Python workers start without it.
+        import numpy as np
+        from pyspark.sql import SparkSession
+        from cadenza.llm import toxicity
+        spark = SparkSession.builder.master("local[1]").config("spark.ui.enabled", "false").getOrCreate()
+        docs = spark.createDataFrame([(1, "a b", "en"), (2, None, None)], "doc_id long, text string, lang string")
+        net = toxicity.train([], np.zeros(0))
+        print("rows", toxicity.score_toxicity(docs, net, {None: 0.5}).toPandas().shape[0])
+    """)
+    root = os.path.dirname(os.path.dirname(corpus_pipeline.line_dedup.__file__))
+    env = {k: v for k, v in os.environ.items() if k != "PYTHONPATH"}
+    done = subprocess.run([sys.executable, "-c", script, os.path.dirname(root)], cwd=tmp_path, env=env, capture_output=True,
+                          text=True, timeout=300)
+    assert "rows 2" in done.stdout, done.stderr[-2000:]
+
+
+def test_held_out_toxic_texts_are_found(spark):
+    rng = np.random.default_rng(1)
+    # Invented texts: made-up words mark the toxic ones.
+    rows = [(i, " ".join(f"w{rng.integers(60)}" for _ in range(30)) + (" grubble snark" if i % 3 == 0 else ""), "en") for i in range(900)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    labels = docs.select("doc_id", (F.col("doc_id") % 3 == 0).cast("int").alias("toxic"))
+    net, thresholds = toxicity.fit_toxicity(docs, labels, F.col("doc_id") < 700)
+    got = toxicity.score_toxicity(docs.where("doc_id >= 700"), net, thresholds).collect()
+    assert np.mean([r["toxic"] == (r["doc_id"] % 3 == 0) for r in got]) > 0.97
