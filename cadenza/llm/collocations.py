@@ -30,7 +30,7 @@ SCORE_UNIT = 2_000_000
 # Counters that one hash partition keeps at most, on average.
 COUNTERS = 1 << 17
 # Words handled at a time.
-CHUNK_WORDS = 1 << 19
+CHUNK_WORDS = 1 << 18
 # Largest size of the bit filter for phrases worth counting.
 FILTER_BITS = 28
 
@@ -45,7 +45,7 @@ class WordHashes(dict):
     """64-bit hashes of words, computed once for most words; a piece's end has hash 0."""
 
     def __missing__(self, word: bytes) -> int:
-        if len(self) > 1 << 20:
+        if len(self) > 1 << 18:
             self.clear()
         self[word] = value = 0 if word == b"." else xxhash.xxh64_intdigest(word, 3) | 1
         return value
