@@ -50,11 +50,23 @@ def split_lines(lines: DataFrame, n_fields: int) -> tuple[DataFrame, DataFrame]:
     return valid, malformed
 
 
-def parse_listen_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Six-field log lines as listen rows (time kept as text) and the malformed lines."""
+def parse_listen_lines(lines: DataFrame, skip_first: bool = False,
+                       missing: tuple[str, ...] = ()) -> tuple[DataFrame, DataFrame]:
+    """Six-field log lines as listen rows (time kept as text) and the malformed lines.
+
+    With ``skip_first`` the line with the smallest number is a header and left out.  Fields that
+    are exactly one of the ``missing`` texts become null.
+    """
+    if skip_first:
+        header = lines.agg(F.min("line_no")).first()[0]
+        lines = lines.where(F.col("line_no") > header) if header is not None else lines
     valid, malformed = split_lines(lines, len(LISTEN_FIELDS))
-    rows = valid.select("line_no", *[F.col("fields")[i].alias(name)
-                                     for i, name in enumerate(LISTEN_FIELDS)])
+
+    def field(i: int):
+        text = F.col("fields")[i]
+        return F.when(~text.isin(*missing), text) if missing else text
+
+    rows = valid.select("line_no", *[field(i).alias(name) for i, name in enumerate(LISTEN_FIELDS)])
     return rows, malformed
 
 
@@ -80,3 +92,18 @@ def song_messages(lines: DataFrame, key: str = "song") -> DataFrame:
     return (lines.where(F.size(fields) >= 2)
             .select("line_no", F.lit(key).alias("msg_key"),
                     strip_control(fields[1]).alias("msg_value")))
+
+
+def song_spellings(listens: DataFrame) -> DataFrame:
+    """``artist_name, track_name, song_id, plays`` for every spelling of a song among counted plays.
+
+    Spellings with the same artist, and track names equal but for outer spaces and letter case, are
+    one song, named by its most played spelling.
+    """
+    counted = listens.where(non_empty("user_id") & non_empty("artist_name") & non_empty("track_name"))
+    spellings = (counted.groupBy("artist_name", "track_name").agg(F.count(F.lit(1)).alias("plays"))
+                 .withColumn("_song", F.lower(F.trim("track_name"))))
+    best = spellings.groupBy("artist_name", "_song").agg(
+        F.min(F.struct(-F.col("plays"), "track_name"))["track_name"].alias("_best"))
+    return spellings.join(best, ["artist_name", "_song"]).select(
+        "artist_name", "track_name", song_id("artist_name", "_best").alias("song_id"), "plays")

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cadenza.operators import catalog, ingest, validate
 from cadenza.session import run_folder
-from cadenza.sources.tables import read_table, write_any
+from cadenza.sources.named import read_named, write_named
+from cadenza.sources.tables import read_table
 
 # Test pattern of the song search.
 SEARCH_PATTERN = "copper"
@@ -24,12 +25,12 @@ def popular_songs(spark: SparkSession, data_dir: str) -> DataFrame:
     return catalog.popular_songs(_typed(spark, data_dir))
 
 
-def heavy_plays(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Heavy plays, appended to an explicitly named output table (never the model table)."""
+def heavy_plays(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Heavy plays, appended to the table at ``out``; returns that table."""
     heavy = catalog.heavy_plays(_typed(spark, data_dir))
-    target = run_folder(spark, "heavy-plays")
-    write_any(heavy, target, "append")
-    return spark.read.parquet(target)
+    target = out or run_folder(spark, "heavy-plays")
+    write_named(heavy, target, "append")
+    return read_named(spark, target)
 
 
 def search_songs(spark: SparkSession, data_dir: str, pattern: str = SEARCH_PATTERN) -> DataFrame:

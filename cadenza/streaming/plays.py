@@ -15,7 +15,7 @@ from cadenza.operators.ingest import counted_plays
 from cadenza.streaming import run_until_caught_up
 
 
-def _write_changes(root: str):
+def write_changes(root: str):
     def write(batch: DataFrame, epoch: int) -> None:
         batch.write.mode("overwrite").parquet(f"{root}/batch_id={epoch}")
     return write
@@ -26,7 +26,7 @@ def run_counts(listens: DataFrame, keys: list[str], count_name: str, out: str) -
     counts = counted_plays(listens).groupBy(*keys).agg(F.count(F.lit(1)).alias(count_name))
     run_until_caught_up(counts.writeStream.outputMode("update")
                         .option("checkpointLocation", f"{out}/checkpoint")
-                        .foreachBatch(_write_changes(f"{out}/changes")))
+                        .foreachBatch(write_changes(f"{out}/changes")))
 
 
 def current_counts(spark: SparkSession, out: str, keys: list[str], count_name: str,
