@@ -29,8 +29,8 @@ COVERED = 80
 SCORE_UNIT = 2_000_000
 # Counters that one hash partition keeps at most, on average.
 COUNTERS = 1 << 17
-# Words handled at a time.
-CHUNK_WORDS = 1 << 18
+# Words handled at a time when phrases are summarised, and when they are counted as text.
+CHUNK_WORDS, TEXT_WORDS = 1 << 18, 1 << 16
 # Largest size of the bit filter for phrases worth counting.
 FILTER_BITS = 28
 
@@ -55,15 +55,15 @@ def language_hash(lang: str) -> int:
     return xxhash.xxh64_intdigest(lang.encode(), 5)
 
 
-def chunks(batches: Iterator[pd.DataFrame]) -> Iterator[tuple[str, list[bytes]]]:
+def chunks(batches: Iterator[pa.RecordBatch], most: int) -> Iterator[tuple[str, list[bytes]]]:
     """Lower-cased words of many texts of one language, with ``.`` wherever a piece ends."""
     waiting: dict[str, list[bytes]] = {}
     for batch in batches:
-        for lang, raw in zip(batch["lang"], batch["raw"]):
+        for lang, raw in zip(batch["lang"].to_pylist(), batch["raw"]):
             words = waiting.setdefault(lang, [])
-            words += raw.translate(_PLAIN_BYTES).replace(b".", b" . ").split()
+            words += raw.as_py().translate(_PLAIN_BYTES).replace(b".", b" . ").split()
             words.append(b".")
-            if len(words) >= CHUNK_WORDS:
+            if len(words) >= most:
                 yield lang, waiting.pop(lang)
     yield from waiting.items()
 
@@ -116,9 +116,12 @@ class Summary:
 def frequent_hashes(texts: DataFrame, parts: int, least: int) -> DataFrame:
     """``part, keys``: 32-bit keys of all phrases found ``least`` times or more, and of some others."""
 
-    def summarise(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def counters(rows: list[tuple]) -> pa.RecordBatch:
+        return pa.RecordBatch.from_pandas(pd.DataFrame(rows, columns=columns).astype({"part": "int64", "kind": "int32", "mass": "int64"}))
+
+    def summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known, mass = WordHashes(), np.zeros(parts, np.int64)
-        for lang, words in chunks(batches):
+        for lang, words in chunks(batches, CHUNK_WORDS):
             hashes = np.sort(np.concatenate([np.zeros(0, np.uint64), *[h for _, _, h in phrase_hashes(lang, words, known)]]))
             starts = np.flatnonzero(np.diff(hashes, prepend=~hashes[:1]))
             counts = np.diff(starts, append=len(hashes)).astype(np.uint32)
@@ -127,9 +130,11 @@ def frequent_hashes(texts: DataFrame, parts: int, least: int) -> DataFrame:
             keys, counts, part = hashes[starts][order].astype(np.uint32), counts[order], part[order]
             mass += np.bincount(part.astype(np.int64), counts, parts).astype(np.int64)
             ends = np.searchsorted(part, np.arange(parts + 1, dtype=np.uint64))
-            yield pd.DataFrame([(i, 1, 0, keys[a:b].tobytes(), counts[a:b].tobytes())
-                                for i, (a, b) in enumerate(zip(ends, ends[1:])) if a < b], columns=columns)
-        yield pd.DataFrame([(i, 0, int(m), b"", b"") for i, m in enumerate(mass) if m], columns=columns)
+            if len(keys):
+                yield counters([(i, 1, 0, keys[a:b].tobytes(), counts[a:b].tobytes())
+                                for i, (a, b) in enumerate(zip(ends, ends[1:])) if a < b])
+        if mass.any():
+            yield counters([(i, 0, int(m), b"", b"") for i, m in enumerate(mass) if m])
 
     def merged(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         part, mass, summary = None, 0, None
@@ -156,7 +161,7 @@ def frequent_hashes(texts: DataFrame, parts: int, least: int) -> DataFrame:
             yield survivors()
 
     columns = ["part", "kind", "mass", "keys", "counts"]
-    local = texts.mapInPandas(summarise, "part long, kind int, mass long, keys binary, counts binary")
+    local = texts.mapInArrow(summarise, "part long, kind int, mass long, keys binary, counts binary")
     return (local.repartition(parts, "part").sortWithinPartitions("part", "kind")
             .mapInArrow(merged, "part long, keys binary"))
 
@@ -196,19 +201,20 @@ def count_phrases(documents: DataFrame, least: int = LEAST) -> DataFrame:
     bits = min(FILTER_BITS, max(16, math.ceil(math.log2(16 * n + 1))))
     wanted = documents.sparkSession.sparkContext.broadcast(bit_filter(found, bits))
 
-    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = WordHashes()
-        for lang, words in chunks(batches):
+        for lang, words in chunks(batches, TEXT_WORDS):
             for size, at, hashes in phrase_hashes(lang, words, known):
                 place = filter_places((hashes >> np.uint64(32)) % np.uint64(parts), hashes.astype(np.uint32), bits)
                 keep = wanted.value[place >> np.uint64(3)] >> (place & np.uint64(7)).astype(np.uint8) & 1
                 at = at[keep == 1].tolist()
                 seen = Counter([words[i] for i in at] if size == 1 else [b" ".join(words[i:i + size]) for i in at])
-                if seen:
-                    yield pd.DataFrame({"lang": lang, "phrase": [p.decode(errors="replace") for p in seen],
-                                        "n_words": size, "a": list(seen.values())})
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array([lang] * len(seen), pa.string()), pa.array(seen, pa.binary()).cast(pa.string()),
+                     pa.array([size] * len(seen), pa.int32()), pa.array(seen.values(), pa.int64())],
+                    names=["lang", "phrase", "n_words", "a"])
 
-    return (texts.mapInPandas(count, "lang string, phrase string, n_words int, a long")
+    return (texts.mapInArrow(count, "lang string, phrase string, n_words int, a long")
             .groupBy("lang", "phrase", "n_words").agg(F.sum("a").alias("a")).where(F.col("a") >= least))
 
 

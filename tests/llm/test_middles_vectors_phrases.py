@@ -109,6 +109,7 @@ def strongest(rows: list[tuple], least: int, top: int) -> list[tuple]:
 def test_phrases_are_those_of_a_plain_count(spark, monkeypatch):
     monkeypatch.setattr(collocations, "COUNTERS", 40)  # Many hash partitions, whose summaries must drop phrases.
     monkeypatch.setattr(collocations, "CHUNK_WORDS", 300)
+    monkeypatch.setattr(collocations, "TEXT_WORDS", 200)
     rng = np.random.default_rng(5)
     words = [f"w{i}" for i in range(30)] + ["Éa", "日本", "\x1c"]
     texts = [" ".join(rng.choice(words, 60)).replace(" w7", ". W7") + "\tNew York city, hot dog" for _ in range(60)]
