@@ -1,8 +1,8 @@
 """Seeded sampling and random splits that do not depend on partitioning.
 
-Every draw is a hash of the seed and the row's identity columns (for Parquet input the file name
-and row position, see :func:`cadenza.sources.tables.with_row_identity`), so the same seed picks
-the same rows on any cluster layout, and repeated identical rows are drawn separately.
+Every draw is a hash of the seed and the row's identity columns (its content and its number among
+equal rows, see :func:`numbered_copies`), so the same seed picks the same rows on any cluster
+layout, and repeated identical rows are drawn separately.
 """
 
 from __future__ import annotations
@@ -13,6 +13,24 @@ from pyspark.sql import functions as F
 from cadenza.functions.hashing import row_hash, unit_interval
 from cadenza.functions.text import parse_count
 from cadenza.operators.ranking import first_n_by
+from cadenza.session import cut_lineage
+
+# Equal rows that are numbered at a time.
+COPY_BLOCK = 1 << 16
+# How much larger than the sample the pool is from which an exact sample is picked.
+POOL = 2.0
+
+
+def numbered_copies(df: DataFrame, name: str) -> DataFrame:
+    """Add ``name``, which numbers equal rows from 1.
+
+    Equal rows are counted, which combines them before the shuffle, and then written out again in
+    blocks, so a row repeated very often never gathers in one task's memory.
+    """
+    counted = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_n"))
+    blocks = counted.withColumn("_from", F.explode(F.sequence(F.lit(1), F.col("_n"), F.lit(COPY_BLOCK))))
+    last = F.least(F.col("_n"), F.col("_from") + F.lit(COPY_BLOCK - 1))
+    return blocks.select(*df.columns, F.explode(F.sequence("_from", last)).alias(name))
 
 
 def bernoulli_sample(df: DataFrame, fraction: float, seed: int, identity: list[str]) -> DataFrame:
@@ -29,13 +47,21 @@ def random_split(df: DataFrame, parts: int, seed: int, identity: list[str],
     return df.withColumn(name, F.least(F.floor(u * F.lit(parts)).cast("int"), F.lit(parts - 1)))
 
 
-def exact_sample(df: DataFrame, n: int, seed: int, identity: list[str]) -> DataFrame:
-    """Exactly ``min(n, rows)`` rows, uniformly without replacement.
+def exact_sample(df: DataFrame, n: int, seed: int, identity: list[str], total: int | None = None) -> DataFrame:
+    """Exactly ``min(n, rows)`` rows, uniformly without replacement; ``total`` is the number of rows, if known.
 
-    Rows are ranked by a seeded 64-bit hash of their identity; the n-th smallest hash is found
-    with histogram passes (only bucket counts reach the driver) and the rows below it kept.
+    Rows are ranked by a seeded 64-bit hash of their identity.  A pool of the rows with the smallest
+    hashes is stored once; the n-th smallest is found there with histogram passes (only bucket counts
+    reach the driver).  A pool that turns out too small is drawn again, larger.
     """
     key = row_hash(seed, "exact", identity)
+    total = df.count() if total is None else total
+    share = POOL * n / total if total else 1.0
+    while share < 1.0:
+        pool = cut_lineage(df.where(key < F.lit(int(share * 2 ** 64) - 2 ** 63)))
+        if pool.count() >= n:
+            return first_n_by(pool, key, n, tiebreak=[F.col(c) for c in identity])
+        share *= 2
     return first_n_by(df, key, n, tiebreak=[F.col(c) for c in identity])
 
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cadenza.operators import approx, ingest, sampling, validate
@@ -24,8 +24,7 @@ def _with_identity(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """
     rows = read_table(spark, data_dir, name)
     parts = [part for c in rows.columns for part in (F.col(c), F.col(c).isNull())]
-    hashed = rows.withColumn("_content", F.xxhash64(*parts))
-    return hashed.withColumn("_copy", F.row_number().over(Window.partitionBy("_content").orderBy("_content")))
+    return sampling.numbered_copies(rows, "_copy").withColumn("_content", F.xxhash64(*parts))
 
 
 def sample_triplets(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,8 +45,8 @@ def sample_seeds(spark: SparkSession, data_dir: str) -> DataFrame:
 def sample_exact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exactly one percent of the listening log, uniformly without replacement."""
     rows = _with_identity(spark, data_dir, "listens")
-    n = rows.count() // 100
-    return sampling.exact_sample(rows, n, SEED, IDENTITY).drop(*IDENTITY)
+    total = read_table(spark, data_dir, "listens").count()
+    return sampling.exact_sample(rows, total // 100, SEED, IDENTITY, total).drop(*IDENTITY)
 
 
 def split_random(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,7 +8,8 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from cadenza.operators import ingest, validate
+from cadenza.functions.hashing import row_hash
+from cadenza.operators import ingest, sampling, validate
 from cadenza.plans import sampling_jobs
 from cadenza.sources.tables import read_table
 
@@ -33,6 +34,22 @@ def test_exact_sample_size_subset_and_partitioning(spark, sf001):
     assert again == got
 
 
+def test_copies_are_numbered_over_blocks(spark, monkeypatch):
+    monkeypatch.setattr(sampling, "COPY_BLOCK", 4)
+    rows = [("a", None)] * 9 + [(None, 1.0)] * 4 + [("b", 2.0)]
+    got = sampling.numbered_copies(spark.createDataFrame(rows, "x string, y double"), "copy").collect()
+    assert Counter(map(tuple, got)) == Counter(
+        [("a", None, i) for i in range(1, 10)] + [(None, 1.0, i) for i in range(1, 5)] + [("b", 2.0, 1)])
+
+
+@pytest.mark.parametrize("n", [0, 1, 7, 600, 1000, 2000])
+def test_exact_sample_holds_the_smallest_hashes(spark, monkeypatch, n):
+    monkeypatch.setattr(sampling, "POOL", 0.6)  # The first pool is too small.
+    ids = spark.range(1000).withColumn("h", row_hash(3, "exact", ["id"]))
+    got = {r["id"] for r in sampling.exact_sample(ids, n, 3, ["id"]).collect()}
+    assert got == {r["id"] for r in sorted(ids.collect(), key=lambda r: r["h"])[:n]}
+
+
 def test_bernoulli_sample_size_and_subset(spark, sf001):
     cols = ["user_id", "song_id", "play_count"]
     rows = read_table(spark, sf001, "triplet_rows")
