@@ -13,7 +13,7 @@ from collections import Counter
 from collections.abc import Iterable, Iterator
 
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cadenza.llm.words import plain_words
@@ -86,7 +86,7 @@ misrepresented altered source versions must be plainly marked as such""",
 # Rare words by which a template is looked up, the share of them that must agree on its start, and how
 # far, as a share of its length, the places they point to may lie apart.
 RARE_WORDS, AGREEING, DRIFT = 16, 0.5, 0.25
-PLACES = "array<struct<phrase:int,start:long>>"
+PLACES = "array<struct<phrase:string,label:string,start:long,rarity:double>>"
 
 
 def rare_word_counts(documents: DataFrame, phrases: Iterable[str], text: str = "text") -> dict[bytes, int]:
@@ -113,14 +113,12 @@ class Template:
         self.keys = [key.encode().split() for key in keys]
         distinct = sorted(set(words), key=lambda w: (counts.get(w, 0), w))
         rare = [w for w in distinct if w in counts][:RARE_WORDS]  # A word that no document holds finds nothing.
-        self.postings = [(w, at) for at, w in enumerate(words) if w in rare]
+        self.postings = {w: [at for at, other in enumerate(words) if other == w] for w in rare}
         self.rarest, self.length = (rare or distinct)[0], len(words)
         self.least, self.drift = math.ceil(min(RARE_WORDS, len(distinct)) * AGREEING), int(len(words) * DRIFT)
 
     def starts(self, words: list[bytes], hits: list[tuple[int, bytes]]) -> Iterator[int]:
         """Where the text starts in a document; each hit is a start that a rare word points to."""
-        if len({word for _, word in hits}) < self.least:
-            return
         hits.sort()
         places = [[i for i, w in enumerate(words) if w == key[0] and words[i:i + len(key)] == key] for key in self.keys]
         agreeing, low, free = Counter(), 0, -self.length
@@ -159,9 +157,8 @@ def scan_licenses(documents: DataFrame, phrases: dict[str, str] | None = None, t
     counts = rare_word_counts(documents, [*phrases, *[wording for _, _, wording, _ in templates]], text)
     total = max(2, sum(counts.values()) + 1)
 
-    def entry(phrase: str, label: str, word: bytes) -> Column:
-        idf = 1 - math.log(counts.get(word, 0) + 1) / math.log(total + 1)
-        return F.struct(F.lit(phrase).alias("phrase"), F.lit(label).alias("label"), F.lit(idf).alias("rarity"))
+    def entry(phrase: str, label: str, word: bytes) -> dict:
+        return {"phrase": phrase, "label": label, "rarity": 1 - math.log(counts.get(word, 0) + 1) / math.log(total + 1)}
 
     index: dict[bytes, list] = {}
     known = []
@@ -171,14 +168,11 @@ def scan_licenses(documents: DataFrame, phrases: dict[str, str] | None = None, t
         first, second = rare[0], rare[min(1, len(rare) - 1)]
         index.setdefault(words[first], []).append((first, second - first, words[second], words, number))
         known.append(entry(phrase, label, words[first]))
-    texts: list[Template] = []
-    postings: dict[bytes, list[tuple[int, int]]] = {}
+    texts = []
     for name, label, wording, keys in templates:
         template = Template(wording.encode().split(), keys, counts)
-        for word, at in template.postings:
-            postings.setdefault(word, []).append((len(texts), at))
-        texts.append(template)
-        known.append(entry(name, label, template.rarest))
+        texts.append((template, entry(name, label, template.rarest)))
+    looked_up = frozenset(w for template, _ in texts for w in template.postings)
 
     def scan(raw: bytes | None) -> list[dict]:
         words = plain_words(raw)
@@ -188,23 +182,16 @@ def scan_licenses(documents: DataFrame, phrases: dict[str, str] | None = None, t
                 start = at - offset
                 if (start >= 0 and at + step < len(words) and words[at + step] == second
                         and words[start:start + len(phrase_words)] == phrase_words):
-                    found.append({"phrase": number, "start": start})
-        hits: dict[int, list[tuple[int, bytes]]] = {}
-        for at in [i for i, w in enumerate(words) if w in postings]:
-            for number, position in postings[words[at]]:
-                hits.setdefault(number, []).append((at - position, words[at]))
-        for number, pointed in hits.items():
-            found += [{"phrase": len(phrases) + number, "start": start} for start in texts[number].starts(words, pointed)]
+                    found.append({**known[number], "start": start})
+        held = looked_up.intersection(words)
+        for template, names in texts:
+            rare = held & template.postings.keys()
+            if len(rare) >= template.least:
+                hits = [(at - position, w) for at, w in enumerate(words) if w in rare for position in template.postings[w]]
+                found += [{**names, "start": start} for start in template.starts(words, hits)]
         return found
 
     places = F.pandas_udf(lambda s: pd.Series([scan(raw) for raw in s], dtype=object), PLACES)
     n_words = F.pandas_udf(lambda s: pd.Series([len(plain_words(raw)) for raw in s], dtype="int64"), "long")
     raw = F.col(text).cast("binary")
-    found = documents.select(*keep, n_words(raw).alias("n_words"), places(raw).alias("_places"))
-
-    def match(place: Column) -> Column:
-        of = F.get(F.array(*known), place["phrase"])
-        return F.struct(of["phrase"].alias("phrase"), of["label"].alias("label"), place["start"].alias("start"),
-                        of["rarity"].alias("rarity"))
-
-    return found.select(*keep, "n_words", F.transform("_places", match).alias("matches"))
+    return documents.select(*keep, n_words(raw).alias("n_words"), places(raw).alias("matches"))
