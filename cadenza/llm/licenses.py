@@ -111,6 +111,7 @@ class Template:
 
     def __init__(self, words: list[bytes], keys: Iterable[str], counts: dict[bytes, int]):
         self.keys = [key.encode().split() for key in keys]
+        self.key_words = {w for key in self.keys for w in key}
         distinct = sorted(set(words), key=lambda w: (counts.get(w, 0), w))
         rare = [w for w in distinct if w in counts][:RARE_WORDS]  # A word that no document holds finds nothing.
         self.postings = {w: [at for at, other in enumerate(words) if other == w] for w in rare}
@@ -172,7 +173,7 @@ def scan_licenses(documents: DataFrame, phrases: dict[str, str] | None = None, t
     for name, label, wording, keys in templates:
         template = Template(wording.encode().split(), keys, counts)
         texts.append((template, entry(name, label, template.rarest)))
-    looked_up = frozenset(w for template, _ in texts for w in template.postings)
+    looked_up = frozenset(w for template, _ in texts for w in template.postings.keys() | template.key_words)
 
     def scan(raw: bytes | None) -> list[dict]:
         words = plain_words(raw)
@@ -186,7 +187,7 @@ def scan_licenses(documents: DataFrame, phrases: dict[str, str] | None = None, t
         held = looked_up.intersection(words)
         for template, names in texts:
             rare = held & template.postings.keys()
-            if len(rare) >= template.least:
+            if len(rare) >= template.least and held >= template.key_words:
                 hits = [(at - position, w) for at, w in enumerate(words) if w in rare for position in template.postings[w]]
                 found += [{**names, "start": start} for start in template.starts(words, hits)]
         return found
