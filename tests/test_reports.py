@@ -4,9 +4,10 @@ from __future__ import annotations
 
 from datetime import datetime, timezone
 
+import pytest
 from pyspark.sql import functions as F
 
-from cadenza.operators import reports
+from cadenza.operators import play_order, reports
 
 SCHEMA = "user_id string, ts timestamp, artist_id string, artist_name string, track_id string, track_name string"
 
@@ -33,3 +34,17 @@ def test_equal_rows_are_one_play_and_repeats(spark):
                    ("u", None, "x"), ("u", None, "x"))
     got = {(str(r["day"]), r["plays"], r["repeats"]) for r in reports.double_submissions(plays).collect()}
     assert got == {("2020-01-01", 4, 2), ("None", 2, 1)}
+
+
+@pytest.mark.parametrize("few", [0, 2, 20])
+def test_uptake_is_the_same_for_users_with_few_and_with_many_songs_in_a_day(spark, monkeypatch, few):
+    monkeypatch.setattr(play_order, "FEW_SONGS", few)
+    # Invented plays: u takes up y on the next day and plays much else; v plays y first; w plays an unlisted song.
+    plays = _plays(spark, ("u", "2020-01-01T23:00:00", "x"), ("u", "2020-01-02T01:00:00", "y"),
+                   *[("u", "2020-01-02T02:00:00", f"z{i}") for i in range(5)],
+                   ("v", "2020-01-01T10:00:00", "y"), ("v", "2020-01-01T11:00:00", "x"), ("v", "2020-01-01T12:00:00", "x"),
+                   ("w", "2020-01-01T10:00:00", "x"), ("w", "2020-01-01T11:00:00", "q"))
+    stored = spark.createDataFrame(
+        [("A|||x", ["A|||x", "A|||y", "A|||y"], 1, datetime(2020, 1, 1, tzinfo=timezone.utc))],
+        "seed_id string, recommendations array<string>, batch_id long, written_at timestamp")
+    assert [tuple(r) for r in play_order.recommendation_uptake(plays, stored).collect()] == [("A|||x", 4, 1, 0.25)]
