@@ -132,3 +132,16 @@ def test_nan_coordinates_rank_last(spark):
     want = _brute(queries, items[:-1], 60, "euclidean")
     for qid, found in got.items():
         assert [i for i, _ in found] == [i for i, _ in want[qid]] + ["nan"]
+
+
+@pytest.mark.parametrize("metric", ["euclidean", "cosine"])
+def test_many_small_cells_match_brute_force(spark, monkeypatch, metric):
+    # So few items in a cell that the neighbours of most queries lie in several.
+    monkeypatch.setattr(neighbours, "PROBE_MIN_PAIRS", 0)
+    monkeypatch.setattr(neighbours, "CELL_ITEMS", 32)
+    items = [it for it in _catalogue(seed=8) if metric == "euclidean" or any(x != 0.0 for x in it[1])]
+    queries = items[::5]
+    want, got = _brute(queries, items, 20, metric), _run(spark, queries, items, 20, metric)
+    assert set(got) == set(want)
+    for qid in want:
+        assert [i for i, _ in got[qid]] == [i for i, _ in want[qid]]
