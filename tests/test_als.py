@@ -110,3 +110,13 @@ def test_training_mse_is_mean_of_squared_errors(spark, sf0001):
     assert summary["n_rows"] == len(scored)
     errors = [(r["play_count"] - r["prediction"]) ** 2 for r in scored]
     assert summary["mse"] == pytest.approx(sum(errors) / len(errors))
+
+
+def test_half_step_gives_each_ids_share_of_the_misfit(spark):
+    obs = spark.createDataFrame([("u", "a", 3.0), ("u", "b", 1.0), ("u", "b", 1.0), ("v", "a", 2.0)],
+                                "user_id string, song_id string, rating double")
+    fixed = {"a": 0.5, "b": 0.25}
+    got = als._scalar_step(obs, spark.createDataFrame(list(fixed.items()), "id string, value double"), "user", 5, 1.0).collect()
+    want = {r["id"]: sum((o["rating"] - 5 * r["value"] * fixed[o["song_id"]]) ** 2 for o in obs.collect() if o["user_id"] == r["id"])
+            for r in got}
+    assert {r["id"]: r["misfit"] for r in got} == pytest.approx(want)
