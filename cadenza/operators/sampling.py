@@ -7,11 +7,12 @@ layout, and repeated identical rows are drawn separately.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cadenza.functions.hashing import row_hash, unit_interval
 from cadenza.functions.text import parse_count
+from cadenza.operators.joins import join_small
 from cadenza.operators.ranking import first_n_by
 from cadenza.session import cut_lineage
 
@@ -19,6 +20,8 @@ from cadenza.session import cut_lineage
 COPY_BLOCK = 1 << 16
 # How much larger than the sample the pool is from which an exact sample is picked.
 POOL = 2.0
+# Most hashes of drawn rows that are sent to every task.
+HASHES_SENT = 1 << 22
 
 
 def numbered_copies(df: DataFrame, name: str) -> DataFrame:
@@ -65,6 +68,22 @@ def exact_sample(df: DataFrame, n: int, seed: int, identity: list[str], total: i
     return first_n_by(df, key, n, tiebreak=[F.col(c) for c in identity])
 
 
+def exact_rows(df: DataFrame, content: Column, n: int, seed: int, total: int) -> DataFrame:
+    """Exactly ``min(n, rows)`` rows of ``df``, drawn by ``content``, a hash of the whole row.
+
+    Only the hashes are counted, numbered and drawn; whole rows are read again for those drawn.
+    Different rows may share a hash: they are then numbered one after another.
+    """
+    hashes = numbered_copies(df.select(content.alias("_content")), "_copy")
+    drawn = cut_lineage(exact_sample(hashes, n, seed, ["_content", "_copy"], total).select("_content", "_copy"))
+    rows = join_small(df.withColumn("_content", content), drawn.select("_content").distinct(), "_content", "left_semi", HASHES_SENT)
+    counted = rows.groupBy("_content", *df.columns).agg(F.count(F.lit(1)).alias("_n"))
+    before = Window.partitionBy("_content").orderBy(*df.columns).rowsBetween(Window.unboundedPreceding, -1)
+    placed = counted.withColumn("_before", F.coalesce(F.sum("_n").over(before), F.lit(0)))
+    return (placed.join(drawn, "_content").where((F.col("_copy") > F.col("_before")) & (F.col("_copy") <= F.col("_before") + F.col("_n")))
+            .select(*df.columns))
+
+
 def sample_ids(ids: DataFrame, n: int, seed: int, identity: list[str]) -> DataFrame:
     """About ``n`` rows: each kept with probability ``min(1, n / rows)``."""
     total = ids.count()

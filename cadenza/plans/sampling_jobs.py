@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cadenza.operators import approx, ingest, sampling, validate
@@ -17,14 +17,18 @@ SPLITS = 10
 SEED = 2024
 
 
+def _content(rows: DataFrame) -> Column:
+    """A hash of all values of a row."""
+    return F.xxhash64(*[part for c in rows.columns for part in (F.col(c), F.col(c).isNull())])
+
+
 def _with_identity(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Rows with a hash of their content and a number among equal rows.
 
     Both stay the same however the table's rows are laid out in files.
     """
     rows = read_table(spark, data_dir, name)
-    parts = [part for c in rows.columns for part in (F.col(c), F.col(c).isNull())]
-    return sampling.numbered_copies(rows, "_copy").withColumn("_content", F.xxhash64(*parts))
+    return sampling.numbered_copies(rows, "_copy").withColumn("_content", _content(rows))
 
 
 def sample_triplets(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,9 +48,9 @@ def sample_seeds(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sample_exact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exactly one percent of the listening log, uniformly without replacement."""
-    rows = _with_identity(spark, data_dir, "listens")
-    total = read_table(spark, data_dir, "listens").count()
-    return sampling.exact_sample(rows, total // 100, SEED, IDENTITY, total).drop(*IDENTITY)
+    rows = read_table(spark, data_dir, "listens")
+    total = rows.count()
+    return sampling.exact_rows(rows, _content(rows), total // 100, SEED, total)
 
 
 def split_random(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -120,3 +120,10 @@ def test_quantile_ranks_within_one_percent(spark, sf001):
         positions = [i + 1 for i, v in enumerate(values) if v == row["play_count"]]
         assert positions
         assert min(abs(p - row["q"] * m) for p in positions) <= 0.01 * m
+
+
+@pytest.mark.parametrize("n", [0, 7, 30])
+def test_exact_rows_when_different_rows_share_a_hash(spark, n):
+    rows = spark.createDataFrame([(i % 10, None if i % 3 else "x") for i in range(30)], "a int, b string")
+    drawn = sampling.exact_rows(rows, F.xxhash64(F.col("a") % 2), n, 5, 30)
+    assert drawn.count() == n and drawn.exceptAll(rows).isEmpty()
