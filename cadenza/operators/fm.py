@@ -42,6 +42,8 @@ REG = 0.0
 SHARD_ROWS = 20_000
 MIN_SHARD_ROWS = 2_000
 LEAST_SHARDS = 64
+# Shards that one task trains side by side.
+SHARDS_TOGETHER = 64
 
 
 def split_examples(examples: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -152,21 +154,60 @@ def _adagrad_passes(weights: np.ndarray, features: np.ndarray, xs: np.ndarray, s
     Example i owns the next ``sizes[i]`` entries of ``features`` (rows of ``weights``) and ``xs``.
     Squared-gradient sums start at 1 for this call.
     """
-    cuts = np.cumsum(sizes)[:-1]
-    examples = list(zip(np.split(features, cuts), np.split(xs[:, None], cuts), y.tolist()))
-    g2 = np.ones_like(weights)
-    for _ in range(epochs):
-        for i in rng.permutation(len(y)):
-            at, x, sign = examples[i]
-            v = weights[at]
-            a = x * v
-            s = a.sum(0)
-            phi = 0.5 * (s @ s - np.vdot(a, a))
-            scale = -sign / (1.0 + math.exp(min(sign * phi, 700.0)))
-            grad = scale * x * (s - a) + reg * v
-            sums = g2[at] + grad * grad
-            g2[at] = sums
-            weights[at] = v - alpha * grad / np.sqrt(sums)
+    _adagrad_together([(weights, features, xs, sizes, y, rng)], epochs, alpha, reg)
+
+
+def _adagrad_together(shards: list[tuple], epochs: int, alpha: float, reg: float) -> None:
+    """:func:`_adagrad_passes` over several shards, one example of each at a time.
+
+    The shards share no weights, so each is trained as if alone; NumPy's cost for a call is
+    shared by all of them.
+    """
+    # Shards with most examples first, so those still at work are always the first ones.
+    shards = sorted((s for s in shards if len(s[4])), key=lambda s: -len(s[4]))
+    if not shards:
+        return
+    rows = np.cumsum([0] + [len(s[0]) for s in shards])
+    # The last row belongs to no feature; it fills up examples with fewer features than others.
+    spare = rows[-1]
+    k = shards[0][0].shape[1]
+    weights = np.concatenate([*[s[0] for s in shards], np.zeros((1, k))])
+    # Weights and squared-gradient sums side by side, so both are looked up at once.
+    state = np.concatenate([weights, np.ones_like(weights)], 1)
+    sizes = np.concatenate([s[3] for s in shards]).astype(int)
+    starts = np.cumsum(sizes) - sizes
+    fill = int(sizes.max())
+    at = np.concatenate([*[np.asarray(s[1]) + r for s, r in zip(shards, rows)], np.full(fill, spare)])
+    xs = np.concatenate([*[s[2] for s in shards], np.zeros(fill)])
+    signs = np.concatenate([s[4] for s in shards])
+    counts = np.array([len(s[4]) for s in shards])
+    turns = np.zeros((epochs * counts[0], len(shards)), int)
+    for i, (shard, first) in enumerate(zip(shards, np.cumsum(counts) - counts)):
+        for epoch in range(epochs):
+            turns[epoch * counts[i]:(epoch + 1) * counts[i], i] = first + shard[5].permutation(counts[i])
+    active = np.searchsorted(-epochs * counts, -np.arange(len(turns)), side="left")
+    for turn, n in zip(turns, active):
+        example = turn[:n]
+        size = sizes[example]
+        span = np.arange(size.max())
+        entry, used = starts[example][:, None] + span, span < size[:, None]
+        row = np.where(used, at.take(entry), spare)
+        x = np.where(used, xs.take(entry), 0.0)
+        sign = signs[example]
+        both = state.take(row, axis=0)
+        v, sums = both[:, :, :k], both[:, :, k:]
+        a = x[:, :, None] * v
+        s = np.einsum("nwk->nk", a)
+        phi = 0.5 * (np.einsum("nk,nk->n", s, s) - np.einsum("nwk,nwk->n", a, a))
+        scale = -sign / (1.0 + np.exp(np.minimum(sign * phi, 700.0)))
+        grad = (scale[:, None] * x)[:, :, None] * (s[:, None] - a)
+        if reg:
+            grad += reg * v
+        sums += grad * grad
+        v -= alpha * grad / np.sqrt(sums)
+        state[row] = both
+    for shard, first, last in zip(shards, rows, rows[1:]):
+        shard[0][:] = state[first:last, :k]
 
 
 def _shard_changes(k: int, epochs: int, alpha: float, reg: float, seed: list[int], model=None):
@@ -175,19 +216,32 @@ def _shard_changes(k: int, epochs: int, alpha: float, reg: float, seed: list[int
     The weights come from the broadcast ``model`` (sorted features, weights) or, without one, from
     the shard's column ``start``, in the order of its distinct features.
     """
+    def changes(rows: list[dict]) -> pd.DataFrame:
+        starts, shards, names = [], [], []
+        for row in rows:
+            features, at = np.unique(row["features"], return_inverse=True)
+            if model is None:
+                start = np.reshape(row["start"], (-1, k))
+            else:
+                known, weights = model.value
+                start = weights[np.searchsorted(known, features)]
+            names.append(features)
+            starts.append(start)
+            shards.append((start.copy(), at, row["xs"], row["sizes"], row["y"], np.random.default_rng([*seed, row["shard"]])))
+        _adagrad_together(shards, epochs, alpha, reg)
+        moved = np.concatenate([shard[0] - start for shard, start in zip(shards, starts)])
+        return pd.DataFrame({"feature": np.concatenate(names), **{f"d{f}": moved[:, f] for f in range(k)}})
+
     def run(batches):
+        waiting = []
         for batch in batches:
             for row in batch.to_dict("records"):
-                features, at = np.unique(row["features"], return_inverse=True)
-                if model is None:
-                    start = np.reshape(row["start"], (-1, k))
-                else:
-                    known, weights = model.value
-                    start = weights[np.searchsorted(known, features)]
-                local = start.copy()
-                _adagrad_passes(local, at, row["xs"], row["sizes"], row["y"], epochs, alpha, reg,
-                                np.random.default_rng([*seed, row["shard"]]))
-                yield pd.DataFrame({"feature": features, **{f"d{f}": (local - start)[:, f] for f in range(k)}})
+                waiting.append(row)
+                if len(waiting) == SHARDS_TOGETHER:
+                    yield changes(waiting)
+                    waiting = []
+        if waiting:
+            yield changes(waiting)
     return run
 
 
@@ -209,9 +263,12 @@ def _shards(examples: DataFrame, shard_rows: int | None) -> DataFrame:
     rows = (per_example.groupBy(F.pmod(F.xxhash64("row_id"), F.lit(shards)).alias("shard"))
             .agg(F.sort_array(F.collect_list(F.struct("row_id", "y", "fx"))).alias("e")))
     fx = F.flatten("e.fx")
+    # A whole number of tasks for every core, each with as many shards as it trains side by side.
+    cores = examples.sparkSession.sparkContext.defaultParallelism
+    tasks = min(shards, cores * math.ceil(shards / (cores * SHARDS_TOGETHER)))
     return cut_lineage(rows.select("shard", fx["feature"].alias("features"), fx["x"].alias("xs"),
                                    F.transform("e.fx", F.size).alias("sizes"), F.col("e.y").alias("y"))
-                       .repartitionByRange(shards, "shard"))
+                       .repartitionByRange(tasks, "shard"))
 
 
 def train(examples: DataFrame, weights: DataFrame, k: int = FACTORS, rounds: int = ROUNDS,

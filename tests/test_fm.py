@@ -105,3 +105,21 @@ def test_short_weight_lists_read_as_zero(spark):
     a, _ = fm.score(_example(spark), short, k=2)
     b, _ = fm.score(_example(spark), padded, k=2)
     assert sorted(tuple(r) for r in a.collect()) == sorted(tuple(r) for r in b.collect())
+
+
+def test_shards_trained_side_by_side_are_trained_as_if_alone():
+    # Invented examples: shards of different length, one without examples, examples of different width.
+    rng = np.random.default_rng(4)
+
+    def shard(n, seed):
+        sizes = rng.integers(0, 6, n)
+        at = np.concatenate([np.zeros(0, int), *[rng.choice(30, s, replace=False) for s in sizes]]).astype(int)
+        return rng.normal(size=(30, 4)), at, rng.normal(size=len(at)), sizes, rng.choice([-1.0, 1.0], n), seed
+    shards = [shard(n, i) for i, n in enumerate([5, 40, 0, 17])]
+    together, alone = [s[0].copy() for s in shards], [s[0].copy() for s in shards]
+    fm._adagrad_together([(w, *s[1:5], np.random.default_rng(s[5])) for w, s in zip(together, shards)], 3, 0.1, 0.01)
+    for weights, (_, at, xs, sizes, y, seed) in zip(alone, shards):
+        fm._adagrad_passes(weights, at, xs, sizes, y, 3, 0.1, 0.01, np.random.default_rng(seed))
+    for a, b, start in zip(together, alone, shards):
+        np.testing.assert_allclose(a, b, atol=1e-12)
+        assert (a == start[0]).all() == (not len(start[4]))
