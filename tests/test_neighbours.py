@@ -145,3 +145,13 @@ def test_many_small_cells_match_brute_force(spark, monkeypatch, metric):
     assert set(got) == set(want)
     for qid in want:
         assert [i for i, _ in got[qid]] == [i for i, _ in want[qid]]
+
+
+def test_line_shaped_factors_in_many_cells_match_brute_force(spark, monkeypatch):
+    # All components equal, as a constant-start model gives, and most songs close together.
+    monkeypatch.setattr(neighbours, "PROBE_MIN_PAIRS", 0)
+    monkeypatch.setattr(neighbours, "CELL_ITEMS", 32)
+    values = np.concatenate([np.random.default_rng(2).gamma(1.0, 1e-3, 300), [0.5, 3.0, 80.0]])
+    items = [(f"s{i:04d}", [float(v)] * 5) for i, v in enumerate(values)]
+    want, got = _brute(items[::9] + items[-3:], items, 20, "euclidean"), _run(spark, items[::9] + items[-3:], items, 20)
+    assert {q: [i for i, _ in found] for q, found in got.items()} == {q: [i for i, _ in found] for q, found in want.items()}
