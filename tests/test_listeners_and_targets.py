@@ -57,8 +57,9 @@ def test_user_recommendations_match_a_full_comparison(spark, sf001):
         assert got[user] == pytest.approx(best, rel=1e-6, abs=1e-9)
 
 
-def test_a_user_who_played_everything_is_split(spark, monkeypatch):
-    monkeypatch.setattr(shared_listeners, "CHUNK_SONGS", 8)
+@pytest.mark.parametrize("block", [1 << 24, 40])
+def test_a_user_who_played_everything_is_split(spark, monkeypatch, block):
+    monkeypatch.setattr(shared_listeners, "BLOCK_SONGS", block)
     monkeypatch.setattr(shared_listeners, "PAIRS_AT_ONCE", 50)
     rng = np.random.default_rng(4)
     plays = {("hot", f"s{i}") for i in range(70)} | {(f"u{u}", f"s{int(i)}") for u in range(25) for i in rng.integers(0, 70, 6)} | {("one", "lone")}
