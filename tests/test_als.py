@@ -120,3 +120,13 @@ def test_half_step_gives_each_ids_share_of_the_misfit(spark):
     want = {r["id"]: sum((o["rating"] - 5 * r["value"] * fixed[o["song_id"]]) ** 2 for o in obs.collect() if o["user_id"] == r["id"])
             for r in got}
     assert {r["id"]: r["misfit"] for r in got} == pytest.approx(want)
+
+
+def test_observations_take_no_disk_while_training(spark, monkeypatch):
+    stored, cut = [], als.cut_lineage
+    monkeypatch.setattr(als, "cut_lineage", lambda df: stored.append(df.columns) or cut(df))
+    held = spark.sparkContext._jsc.getPersistentRDDs().size()
+    obs = spark.createDataFrame([("u", "s", 2.0), ("u", "t", 1.0), ("v", "s", 3.0)], "user_id string, song_id string, rating double")
+    _, songs, _ = als.train_constant(obs)
+    assert songs.count() == 2 and stored and not any("rating" in columns for columns in stored)
+    assert spark.sparkContext._jsc.getPersistentRDDs().size() <= held
