@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import pytest
 
+from cadenza.operators import recommend
 from cadenza.plans import catalog_jobs, history_jobs, ingest_jobs, report_jobs, request_jobs
 
 
@@ -44,3 +45,17 @@ def test_totals_scan_reads_only_needed_columns(spark, sf0001):
 def test_song_totals_aggregate_partially_before_the_shuffle(spark, sf0001):
     plan = _plan(catalog_jobs.song_totals(spark, sf0001))
     assert "partial_sum" in plan
+
+
+def test_requested_songs_are_not_sent_whole_to_every_task(spark):
+    usable = spark.createDataFrame([("a", [0.0] * 5), ("b", [1.0] * 5), ("c", [2.0] * 5)], "song_id string, factors array<double>")
+    seeds = spark.createDataFrame([("a",), ("a",), ("c",), ("unknown",), (None,)], "song_id string")
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    # Only a join that asks for it still sends a side whole.
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        found = recommend.seed_vectors(seeds, usable)
+        assert "Broadcast" not in _plan(found)
+        assert sorted(r["seed_id"] for r in found.collect()) == ["a", "c"]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
