@@ -36,7 +36,7 @@ def result_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """One result message per accepted request whose song has a usable vector, written to the
     result sink."""
     valid, _ = requests.decode_requests(read_table(spark, data_dir, "song_requests"))
-    # Used three times below (size check, search, messages): computed once.
+    # Used more than once below (search, messages): computed once.
     served = cut_lineage(requests.gate_requests(valid).where("accepted").select("seq", "song_id"))
     usable = usable_vectors(spark, data_dir)
     lists = recommend.recommendation_lists(served, usable)
